@@ -1,0 +1,10 @@
+-- Account MRR per month with the previous row's MRR and the change.
+WITH acct AS (
+    SELECT account_id, month, CAST(sum(mrr_amount) AS DECIMAL(28, 2)) AS mrr
+    FROM ${subscription_months} sm
+    GROUP BY account_id, month
+)
+SELECT account_id, month, mrr,
+       lag(mrr) OVER (PARTITION BY account_id ORDER BY month) AS prev_mrr,
+       CAST(mrr - lag(mrr) OVER (PARTITION BY account_id ORDER BY month) AS DECIMAL(28, 2)) AS delta
+FROM acct
