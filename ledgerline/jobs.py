@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans import mrr as mrr_plans
+from ledgerline.plans import revenue
 from ledgerline.plans import staging
 from ledgerline.sources.tables import read_table
 
@@ -82,3 +83,50 @@ def mrr_by_segment(spark: SparkSession, folder: str, dimension: str = "industry"
     subs = _subs(spark, folder)
     accounts = read_table(spark, folder, "accounts")
     return mrr_plans.mrr_by_segment(subs, accounts, dimension, _as_of(subs, as_of))
+
+
+# --- revenue reports ------------------------------------------------------
+
+
+def _calendar(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return month_calendar(spark, folder, as_of)
+
+
+def plan_mix_monthly(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return revenue.plan_mix_monthly(_sm(spark, folder, as_of))
+
+
+def signup_cohort_mrr(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return revenue.signup_cohort_mrr(_sm(spark, folder, as_of), read_table(spark, folder, "accounts"))
+
+
+def net_revenue_retention(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return revenue.net_revenue_retention(_sm(spark, folder, as_of), _calendar(spark, folder, as_of))
+
+
+def logo_counts_monthly(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return revenue.logo_counts_monthly(_sm(spark, folder, as_of), _calendar(spark, folder, as_of))
+
+
+def account_mrr_movements(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return revenue.account_mrr_movements(_sm(spark, folder, as_of), _calendar(spark, folder, as_of))
+
+
+def top_accounts_by_mrr(spark: SparkSession, folder: str, k: int = 10, as_of: AsOf = None) -> DataFrame:
+    return revenue.top_accounts_by_mrr(_sm(spark, folder, as_of), read_table(spark, folder, "accounts"), k)
+
+
+def paying_spells(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return revenue.paying_spells(_sm(spark, folder, as_of), _calendar(spark, folder, as_of))
+
+
+def churn_survival_by_cohort(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return revenue.churn_survival_by_cohort(paying_spells(spark, folder, as_of))
+
+
+def trial_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.trial_conversion(_subs(spark, folder))
+
+
+def plan_tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.plan_tier_transitions(_subs(spark, folder))

@@ -1,0 +1,7 @@
+-- Revenue gained over revenue lost per mart month.
+SELECT month,
+       CAST(new_mrr + expansion_mrr AS DECIMAL(28, 2)) AS gained_mrr,
+       CAST(churned_mrr + contraction_mrr AS DECIMAL(28, 2)) AS lost_mrr,
+       CASE WHEN churned_mrr + contraction_mrr = 0 OR new_mrr + expansion_mrr IS NULL THEN NULL
+            ELSE CAST(new_mrr + expansion_mrr AS DOUBLE) / CAST(churned_mrr + contraction_mrr AS DOUBLE) END AS quick_ratio
+FROM ${mrr_over_time} mart

@@ -122,11 +122,9 @@ def subscription_months(
         cap = calendar_cap(periods, as_of)
     first = month_start("start_date")
     last = F.least(month_start(F.coalesce(F.col("end_date"), date_literal(as_of))), cap)
-    expanded = periods.select(
-        "*",
-        first.alias("_first"),
-        F.explode(month_sequence(first, last)).alias("month"),
-    )
+    # Bounds are projected once so the cap subquery is planned once, not per use.
+    bounded = periods.select("*", first.alias("_first"), last.alias("_last"))
+    expanded = bounded.select("*", F.explode(month_sequence(F.col("_first"), F.col("_last"))).alias("month"))
     return expanded.select(
         "subscription_id",
         "account_id",

@@ -23,6 +23,55 @@ CASES = {
         "mrr_over_time",
         {"as_of": "DATE '2025-06-15'"},
     ),
+    "mrr_by_segment_country": (
+        jobs.mrr_by_segment,
+        {"dimension": "country"},
+        "mrr_by_segment",
+        {"as_of": jobs.EXPORT_DATE_SQL, "dimension": "country"},
+    ),
+    "mrr_by_segment_industry": (
+        jobs.mrr_by_segment,
+        {"dimension": "industry"},
+        "mrr_by_segment",
+        {"as_of": jobs.EXPORT_DATE_SQL, "dimension": "industry"},
+    ),
+    "quick_ratio": (jobs.quick_ratio, {}, "quick_ratio", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "plan_mix_monthly": (jobs.plan_mix_monthly, {}, "plan_mix_monthly", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "signup_cohort_mrr": (jobs.signup_cohort_mrr, {}, "signup_cohort_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "net_revenue_retention": (
+        jobs.net_revenue_retention,
+        {},
+        "net_revenue_retention",
+        {"as_of": jobs.EXPORT_DATE_SQL},
+    ),
+    "logo_counts_monthly": (jobs.logo_counts_monthly, {}, "logo_counts_monthly", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "account_mrr_movements": (
+        jobs.account_mrr_movements,
+        {},
+        "account_mrr_movements",
+        {"as_of": jobs.EXPORT_DATE_SQL},
+    ),
+    "top_accounts_by_mrr": (
+        jobs.top_accounts_by_mrr,
+        {},
+        "top_accounts_by_mrr",
+        {"as_of": jobs.EXPORT_DATE_SQL, "k": "10"},
+    ),
+    "top_accounts_by_mrr_3": (
+        jobs.top_accounts_by_mrr,
+        {"k": 3},
+        "top_accounts_by_mrr",
+        {"as_of": jobs.EXPORT_DATE_SQL, "k": "3"},
+    ),
+    "paying_spells": (jobs.paying_spells, {}, "paying_spells", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "churn_survival_by_cohort": (
+        jobs.churn_survival_by_cohort,
+        {},
+        "churn_survival_by_cohort",
+        {"as_of": jobs.EXPORT_DATE_SQL},
+    ),
+    "trial_conversion": (jobs.trial_conversion, {}, "trial_conversion", {}),
+    "plan_tier_transitions": (jobs.plan_tier_transitions, {}, "plan_tier_transitions", {}),
 }
 
 
