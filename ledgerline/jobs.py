@@ -14,10 +14,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import keys, versions
+from ledgerline.plans import churn, quality, revenue, staging, support, usage
 from ledgerline.plans import mrr as mrr_plans
-from ledgerline.plans import revenue
-from ledgerline.plans import staging
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import TABLE_NAMES, read_table
 
 AsOf = dt.date | str | Column | None
 
@@ -130,3 +130,218 @@ def trial_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.plan_tier_transitions(_subs(spark, folder))
+
+
+# --- product usage --------------------------------------------------------
+
+
+def _usage(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feature_usage")
+
+
+def feature_usage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.feature_usage_dedup(_usage(spark, folder))
+
+
+def feature_adoption_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.feature_adoption_monthly(_usage(spark, folder), _subs(spark, folder))
+
+
+def daily_active_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.daily_active_subscriptions(_usage(spark, folder), _subs(spark, folder))
+
+
+def usage_stickiness(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.usage_stickiness(_usage(spark, folder))
+
+
+def account_usage_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.account_usage_monthly(_usage(spark, folder), _subs(spark, folder))
+
+
+def feature_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.feature_error_rates(_usage(spark, folder))
+
+
+def rolling_28d_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.rolling_28d_usage(_usage(spark, folder))
+
+
+def feature_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.feature_pairs(_usage(spark, folder))
+
+
+def top_subscriptions_by_usage(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return usage.top_subscriptions_by_usage(_usage(spark, folder), k)
+
+
+def usage_before_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.usage_before_churn(read_table(spark, folder, "churn_events"), _usage(spark, folder), _subs(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.late_arrival_report(_usage(spark, folder))
+
+
+# --- support --------------------------------------------------------------
+
+
+def _tickets(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "support_tickets")
+
+
+def ticket_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return support.ticket_monthly_summary(_tickets(spark, folder))
+
+
+def ticket_backlog_daily(spark: SparkSession, folder: str, through: AsOf = None) -> DataFrame:
+    tickets = _tickets(spark, folder)
+    return support.ticket_backlog_daily(tickets, export_date(tickets) if through is None else through)
+
+
+def account_support_monthly(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return support.account_support_monthly(_tickets(spark, folder), mrr_plans.account_mrr(_sm(spark, folder, as_of)))
+
+
+def ticket_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return support.ticket_anomalies(_tickets(spark, folder))
+
+
+# --- churn ----------------------------------------------------------------
+
+
+def _churn(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "churn_events")
+
+
+def churn_reason_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_reason_monthly(_churn(spark, folder))
+
+
+def churn_feedback_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_feedback_terms(_churn(spark, folder))
+
+
+def churn_revenue_lost(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return churn.churn_revenue_lost(_churn(spark, folder), mrr_plans.account_mrr(_sm(spark, folder, as_of)))
+
+
+def churn_event_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_event_checks(_churn(spark, folder), read_table(spark, folder, "accounts"), _subs(spark, folder))
+
+
+def account_360(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    subs = _subs(spark, folder)
+    day = _as_of(subs, as_of)
+    sm = staging.subscription_months(staging.subscription_periods(subs), day)
+    return churn.account_360(
+        read_table(spark, folder, "accounts"),
+        subs,
+        sm,
+        mrr_plans.account_mrr(sm),
+        _usage(spark, folder),
+        _tickets(spark, folder),
+        _churn(spark, folder),
+        day,
+    )
+
+
+# --- data quality ---------------------------------------------------------
+
+
+def _all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, folder, name) for name in TABLE_NAMES}
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_profile(_all_tables(spark, folder))
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.label_variants(_all_tables(spark, folder))
+
+
+def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.referential_integrity_report(_all_tables(spark, folder))
+
+
+def duplicate_account_names(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_account_names(read_table(spark, folder, "accounts"))
+
+
+def subscription_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.subscription_anomalies(_subs(spark, folder), read_table(spark, folder, "accounts"))
+
+
+# --- versions and keys ----------------------------------------------------
+
+SUBSCRIPTION_AUDITED_COLUMNS = [
+    "account_id",
+    "start_date",
+    "end_date",
+    "plan_tier",
+    "seats",
+    "mrr_amount",
+    "arr_amount",
+    "is_trial",
+    "upgrade_flag",
+    "downgrade_flag",
+    "churn_flag",
+    "billing_frequency",
+    "auto_renew_flag",
+]
+
+
+def _updates(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "subscription_updates")
+
+
+def _subscription_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.all_versions(_subs(spark, folder), _updates(spark, folder))
+
+
+def subscription_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.latest_versions(_subscription_rows(spark, folder), "subscription_id")
+
+
+def subscription_history(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.version_history(_subscription_rows(spark, folder), "subscription_id")
+
+
+def mart_after_updates(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    subs = _subs(spark, folder)
+    merged = versions.latest_versions(_subscription_rows(spark, folder), "subscription_id")
+    return mrr_plans.mrr_over_time(merged, _as_of(subs, as_of))
+
+
+def mrr_as_known_at(
+    spark: SparkSession, folder: str, known_at: dt.datetime | str | Column | None = None, as_of: AsOf = None
+) -> DataFrame:
+    """The mart from the subscription versions loaded by ``known_at``.
+
+    ``known_at`` defaults to the base export's load time, i.e. the mart as it
+    was before any later delivery.
+    """
+    subs = _subs(spark, folder)
+    if known_at is None:
+        known = subs.select(F.max("ingested_at")).scalar()
+    elif isinstance(known_at, Column):
+        known = known_at
+    else:
+        known = F.lit(known_at).cast("timestamp_ntz")
+    known_rows = versions.versions_known_at(_subscription_rows(spark, folder), "subscription_id", known)
+    return mrr_plans.mrr_over_time(known_rows, _as_of(subs, as_of))
+
+
+def subscription_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.change_audit(
+        _subs(spark, folder), _updates(spark, folder), "subscription_id", SUBSCRIPTION_AUDITED_COLUMNS
+    )
+
+
+def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    return keys.key_violations(_updates(spark, folder), _subs(spark, folder), "subscription_id")
+
+
+def usage_surrogate_ids(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
+    return keys.with_dense_ids(_usage(spark, folder), start)

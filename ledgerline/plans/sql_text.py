@@ -25,8 +25,13 @@ def has_sql(name: str) -> bool:
     return os.path.exists(sql_path(name))
 
 
+# Defaults for placeholders that callers usually leave alone.
+DEFAULTS = {"subs": "subscriptions"}
+
+
 def load_sql(name: str, **params: str) -> str:
     """The statement ``name`` with placeholders filled."""
+    params = {**DEFAULTS, **params}
     with open(sql_path(name), encoding="utf-8") as fh:
         text = fh.read().strip().rstrip(";")
 

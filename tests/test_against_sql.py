@@ -72,6 +72,69 @@ CASES = {
     ),
     "trial_conversion": (jobs.trial_conversion, {}, "trial_conversion", {}),
     "plan_tier_transitions": (jobs.plan_tier_transitions, {}, "plan_tier_transitions", {}),
+    "feature_usage_dedup": (jobs.feature_usage_dedup, {}, "feature_usage_dedup", {}),
+    "feature_adoption_monthly": (jobs.feature_adoption_monthly, {}, "feature_adoption_monthly", {}),
+    "daily_active_subscriptions": (jobs.daily_active_subscriptions, {}, "daily_active_subscriptions", {}),
+    "usage_stickiness": (jobs.usage_stickiness, {}, "usage_stickiness", {}),
+    "account_usage_monthly": (jobs.account_usage_monthly, {}, "account_usage_monthly", {}),
+    "feature_error_rates": (jobs.feature_error_rates, {}, "feature_error_rates", {}),
+    "rolling_28d_usage": (jobs.rolling_28d_usage, {}, "rolling_28d_usage", {}),
+    "feature_pairs": (jobs.feature_pairs, {}, "feature_pairs", {}),
+    "top_subscriptions_by_usage": (jobs.top_subscriptions_by_usage, {}, "top_subscriptions_by_usage", {"k": "10"}),
+    "usage_before_churn": (jobs.usage_before_churn, {}, "usage_before_churn", {}),
+    "late_arrival_report": (jobs.late_arrival_report, {}, "late_arrival_report", {}),
+    "ticket_monthly_summary": (jobs.ticket_monthly_summary, {}, "ticket_monthly_summary", {}),
+    "ticket_backlog_daily": (
+        jobs.ticket_backlog_daily,
+        {},
+        "ticket_backlog_daily",
+        {"through": "(SELECT CAST(max(ingested_at) AS DATE) FROM support_tickets)"},
+    ),
+    "account_support_monthly": (
+        jobs.account_support_monthly,
+        {},
+        "account_support_monthly",
+        {"as_of": jobs.EXPORT_DATE_SQL},
+    ),
+    "ticket_anomalies": (jobs.ticket_anomalies, {}, "ticket_anomalies", {}),
+    "churn_reason_monthly": (jobs.churn_reason_monthly, {}, "churn_reason_monthly", {}),
+    "churn_revenue_lost": (jobs.churn_revenue_lost, {}, "churn_revenue_lost", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "churn_event_checks": (jobs.churn_event_checks, {}, "churn_event_checks", {}),
+    "account_360": (jobs.account_360, {}, "account_360", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "column_profile": (jobs.column_profile, {}, "column_profile", {}),
+    "label_variants": (jobs.label_variants, {}, "label_variants", {}),
+    "referential_integrity_report": (jobs.referential_integrity_report, {}, "referential_integrity_report", {}),
+    "subscription_anomalies": (jobs.subscription_anomalies, {}, "subscription_anomalies", {}),
+    "subscription_upsert": (jobs.subscription_upsert, {}, "subscription_upsert", {}),
+    "subscription_history": (jobs.subscription_history, {}, "subscription_history", {}),
+    "mart_after_updates": (
+        jobs.mart_after_updates,
+        {},
+        "mrr_over_time",
+        {"as_of": jobs.EXPORT_DATE_SQL, "subs": "(" + load_sql("subscription_upsert") + ")"},
+    ),
+    "mrr_as_known_at": (
+        jobs.mrr_as_known_at,
+        {"known_at": "2027-01-03 12:00:00"},
+        "mrr_over_time",
+        {
+            "as_of": jobs.EXPORT_DATE_SQL,
+            "subs": "(" + load_sql("known_subscriptions", known_at="TIMESTAMP '2027-01-03 12:00:00'") + ")",
+        },
+    ),
+    "mrr_as_known_at_default": (
+        jobs.mrr_as_known_at,
+        {},
+        "mrr_over_time",
+        {
+            "as_of": jobs.EXPORT_DATE_SQL,
+            "subs": "("
+            + load_sql("known_subscriptions", known_at="(SELECT max(ingested_at) FROM subscriptions)")
+            + ")",
+        },
+    ),
+    "subscription_change_audit": (jobs.subscription_change_audit, {}, "subscription_change_audit", {}),
+    "primary_key_check": (jobs.primary_key_check, {}, "primary_key_check", {}),
 }
 
 
