@@ -10,14 +10,17 @@ the same export gives the same rows on any day.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import keys, versions
-from ledgerline.plans import churn, quality, revenue, staging, support, usage
+from ledgerline.plans import churn, pipeline, quality, revenue, staging, support, usage
 from ledgerline.plans import mrr as mrr_plans
 from ledgerline.sources.tables import TABLE_NAMES, read_table
+from ledgerline.sources.warehouse import Warehouse, default_root
 
 AsOf = dt.date | str | Column | None
 
@@ -345,3 +348,36 @@ def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_surrogate_ids(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
     return keys.with_dense_ids(_usage(spark, folder), start)
+
+
+# --- stored mart ----------------------------------------------------------
+
+
+def _root_name(job: str, folder: str) -> str:
+    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return f"{job}-{digest}"
+
+
+def _warehouse(spark: SparkSession, job: str, folder: str, root: str | None) -> Warehouse:
+    return Warehouse(spark, root or default_root(spark, _root_name(job, folder)))
+
+
+def store_mart(spark: SparkSession, folder: str, warehouse: Warehouse, as_of: AsOf = None) -> int:
+    """Compute the mart from the export's subscriptions and store it."""
+    return warehouse.overwrite(mrr_over_time(spark, folder, as_of), "mart", "mart_mrr_over_time")
+
+
+def mart_ordered(spark: SparkSession, folder: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
+    """Store the mart, then read it back with SQL in month order."""
+    warehouse = _warehouse(spark, "mart", folder, root)
+    store_mart(spark, folder, warehouse, as_of)
+    return pipeline.stored_mart_ordered(Warehouse(spark.newSession(), warehouse.root))
+
+
+def mart_first_months(
+    spark: SparkSession, folder: str, n: int = 10, as_of: AsOf = None, root: str | None = None
+) -> DataFrame:
+    """Store the mart, then read its earliest ``n`` months."""
+    warehouse = _warehouse(spark, "mart", folder, root)
+    store_mart(spark, folder, warehouse, as_of)
+    return pipeline.stored_mart_first_months(warehouse, n)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
+def _as_column(value: int | Column) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
+
+
 def key_violations(new_rows: DataFrame, stored_rows: DataFrame | None, key: str) -> DataFrame:
     """Keys that would break the primary key if ``new_rows`` were appended.
 
@@ -40,7 +44,7 @@ def require_unique_key(new_rows: DataFrame, stored_rows: DataFrame | None, key:
         raise KeyViolation(f"{table}: primary key {key} violated, e.g. {shown}")
 
 
-def with_dense_ids(df: DataFrame, start: int = 1, id_col: str = "id") -> DataFrame:
+def with_dense_ids(df: DataFrame, start: int | Column = 1, id_col: str = "id", pin: bool = True) -> DataFrame:
     """Number every row ``start .. start + n - 1`` without a single-partition sort.
 
     Rows are first pinned with a reliable checkpoint (in the session's
@@ -49,8 +53,13 @@ def with_dense_ids(df: DataFrame, start: int = 1, id_col: str = "id") -> DataFra
     (one small row per partition); running offsets over those counts are
     broadcast - their size is the partition count - and pass two adds each
     row's offset to its position inside its partition.
+
+    ``pin=False`` skips the checkpoint for inputs that are already a plain
+    scan of stored files, whose partitions are stable by construction.
+    ``start`` may be a column, e.g. a scalar subquery for "after the stored
+    maximum".
     """
-    pinned = df.checkpoint(eager=True)
+    pinned = df.checkpoint(eager=True) if pin else df
     mask = (1 << _POSITION_BITS) - 1
     tagged = pinned.select(
         "*",
@@ -62,5 +71,5 @@ def with_dense_ids(df: DataFrame, start: int = 1, id_col: str = "id") -> DataFra
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), "_part")
     return numbered.select(
-        (F.lit(start).cast("bigint") + F.col("_offset") + F.col("_pos")).alias(id_col), *df.columns
+        (_as_column(start).cast("bigint") + F.col("_offset") + F.col("_pos")).alias(id_col), *df.columns
     )

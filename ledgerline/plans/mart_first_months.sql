@@ -1,0 +1,2 @@
+-- The earliest n months of the mart.
+SELECT * FROM ${mrr_over_time} mart ORDER BY month LIMIT ${n}

@@ -1,0 +1,2 @@
+-- The whole mart in month order.
+SELECT * FROM ${mrr_over_time} mart ORDER BY month
