@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import keys, versions
-from ledgerline.plans import churn, pipeline, quality, revenue, staging, support, usage
+from ledgerline.plans import approx, churn, pipeline, quality, revenue, staging, support, usage
 from ledgerline.plans import mrr as mrr_plans
 from ledgerline.sources.tables import TABLE_NAMES, read_table
 from ledgerline.sources.warehouse import Warehouse, default_root
@@ -381,3 +381,22 @@ def mart_first_months(
     warehouse = _warehouse(spark, "mart", folder, root)
     store_mart(spark, folder, warehouse, as_of)
     return pipeline.stored_mart_first_months(warehouse, n)
+
+
+# --- approximate reports --------------------------------------------------
+
+
+def approx_feature_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_feature_reach(_usage(spark, folder))
+
+
+def approx_usage_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_usage_duration_quantiles(_usage(spark, folder))
+
+
+def approx_ticket_resolution_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_ticket_resolution_quantiles(_tickets(spark, folder))
+
+
+def heavy_hitter_subscriptions(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
+    return approx.heavy_hitter_subscriptions(_usage(spark, folder), phi)
