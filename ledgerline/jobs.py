@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import keys, versions
-from ledgerline.plans import approx, churn, pipeline, quality, revenue, staging, support, usage
+from ledgerline.plans import approx, churn, incremental, pipeline, quality, revenue, staging, support, usage
 from ledgerline.plans import mrr as mrr_plans
 from ledgerline.sources.tables import TABLE_NAMES, read_table
 from ledgerline.sources.warehouse import Warehouse, default_root
@@ -400,3 +400,40 @@ def approx_ticket_resolution_quantiles(spark: SparkSession, folder: str) -> Data
 
 def heavy_hitter_subscriptions(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
     return approx.heavy_hitter_subscriptions(_usage(spark, folder), phi)
+
+
+# --- stored, incrementally maintained tables ------------------------------
+
+
+def apply_subscription_updates(
+    spark: SparkSession, folder: str, root: str | None = None
+) -> Warehouse:
+    """Store the export's subscriptions, then merge every later delivery into them."""
+    warehouse = _warehouse(spark, "subscriptions", folder, root)
+    warehouse.create_layers()
+    warehouse.overwrite(_subs(spark, folder), "raw", "raw_subscriptions")
+    incremental.upsert_into(warehouse, "raw", "raw_subscriptions", "subscription_id", _updates(spark, folder))
+    return warehouse
+
+
+def stored_subscription_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The merged subscription table as stored after applying the deliveries."""
+    return apply_subscription_updates(spark, folder, root).table("raw", "raw_subscriptions")
+
+
+def stored_mart_after_updates(spark: SparkSession, folder: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
+    """Merge the deliveries into the stored subscriptions, then rebuild and store the mart."""
+    warehouse = apply_subscription_updates(spark, folder, root)
+    return incremental.refresh_mart(warehouse, _as_of(_subs(spark, folder), as_of))
+
+
+def stored_subscription_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the base export as history, then append the later deliveries."""
+    warehouse = _warehouse(spark, "history", folder, root)
+    warehouse.create_layers()
+    base = versions.version_history(_subs(spark, folder), "subscription_id")
+    warehouse.overwrite(base, "staging", "subscription_history")
+    incremental.append_to_history(
+        warehouse, "staging", "subscription_history", "subscription_id", _updates(spark, folder)
+    )
+    return warehouse.table("staging", "subscription_history")

@@ -93,6 +93,10 @@ class Warehouse:
             self.register(layer, table)
         return int(observation.get["rows"])
 
+    def overwrite_slice(self, df: DataFrame, layer: str, table: str, slice_name: str) -> int:
+        """Replace one slice (a partition folder such as ``increment=N``) of a table."""
+        return self._write(df, layer, f"{table}/{slice_name}", "overwrite", register=False)
+
     def stage(self, df: DataFrame, run: str, name: str) -> tuple[str, int]:
         """Write a run's private, unregistered copy; returns (location, rows)."""
         rows = self._write(df, "_incoming", f"{run}/{name}", "overwrite", register=False)
