@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of white space, Unicode-aware (Java regex flag U).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every Unicode white-space character (Python's str.isspace rule): trimming
+# with a character set is a plain scan, much cheaper than a Unicode regex.
+WHITESPACE = "".join(ch for ch in map(chr, range(sys.maxunicode + 1)) if ch.isspace())
 
 
 def strip_blanks(col: Column | str) -> Column:
     """Remove surrounding white space."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def canonical_label(col: Column | str) -> Column:
