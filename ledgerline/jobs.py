@@ -437,3 +437,76 @@ def stored_subscription_history(spark: SparkSession, folder: str, root: str | No
         warehouse, "staging", "subscription_history", "subscription_id", _updates(spark, folder)
     )
     return warehouse.table("staging", "subscription_history")
+
+
+# --- building blocks of the mart, one measure at a time -------------------
+
+
+def date_bounds(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    subs = _subs(spark, folder)
+    return staging.date_bounds(staging.subscription_periods(subs), _as_of(subs, as_of))
+
+
+def account_mrr(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return mrr_plans.account_mrr(_sm(spark, folder, as_of))
+
+
+def monthly_movements(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    moves = mrr_plans.monthly_movements(_sm(spark, folder, as_of))
+    return moves.select("month", "ending_mrr", "new_mrr", "churned_mrr", "expansion_mrr", "contraction_mrr")
+
+
+def _measure(spark: SparkSession, folder: str, column: str, as_of: AsOf) -> DataFrame:
+    return monthly_movements(spark, folder, as_of).select("month", column)
+
+
+def expansion_mrr(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return _measure(spark, folder, "expansion_mrr", as_of)
+
+
+def contraction_mrr(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return _measure(spark, folder, "contraction_mrr", as_of)
+
+
+def new_mrr(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return _measure(spark, folder, "new_mrr", as_of)
+
+
+def churned_mrr(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return _measure(spark, folder, "churned_mrr", as_of)
+
+
+def ending_mrr(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return _measure(spark, folder, "ending_mrr", as_of)
+
+
+def starting_mrr(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return mrr_plans.with_starting_mrr(monthly_movements(spark, folder, as_of)).select("month", "starting_mrr")
+
+
+def net_new_mrr(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return monthly_movements(spark, folder, as_of).select("month", mrr_plans.net_new_mrr_column().alias("net_new_mrr"))
+
+
+def gross_revenue_churn_rate(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    with_start = mrr_plans.with_starting_mrr(monthly_movements(spark, folder, as_of))
+    return with_start.select("month", mrr_plans.churn_rate_column().alias("gross_revenue_churn_rate"))
+
+
+def new_month_flag(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return _sm(spark, folder, as_of).select("subscription_id", "month", "is_new_mrr_month")
+
+
+def churned_month_flag(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return _sm(spark, folder, as_of).select("subscription_id", "month", "is_churned_mrr_month")
+
+
+def surrogate_key(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
+    """Feature usage numbered ``start..`` in the order of all its columns.
+
+    The global sort is a range-partitioned shuffle; ids then follow partition
+    order and position, so no single task sees all rows.
+    """
+    usage_rows = _usage(spark, folder)
+    ordered = usage_rows.orderBy(*[F.col(c).asc_nulls_first() for c in usage_rows.columns])
+    return keys.with_dense_ids(ordered, start)

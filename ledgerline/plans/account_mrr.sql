@@ -1,0 +1,3 @@
+-- MRR per account and month.
+SELECT account_id, month, CAST(sum(mrr_amount) AS DECIMAL(28, 2)) AS mrr
+FROM ${subscription_months} sm GROUP BY account_id, month

@@ -1,0 +1,2 @@
+-- Whether each subscription month is the subscription's end month.
+SELECT subscription_id, month, is_churned_mrr_month FROM ${subscription_months} sm

@@ -1,0 +1,2 @@
+-- churned_mrr per month of the mart.
+SELECT month, churned_mrr FROM ${mrr_over_time} m

@@ -1,0 +1,2 @@
+-- contraction_mrr per month of the mart.
+SELECT month, contraction_mrr FROM ${mrr_over_time} m

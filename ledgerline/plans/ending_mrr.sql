@@ -1,0 +1,2 @@
+-- ending_mrr per month of the mart.
+SELECT month, ending_mrr FROM ${mrr_over_time} m

@@ -1,0 +1,2 @@
+-- expansion_mrr per month of the mart.
+SELECT month, expansion_mrr FROM ${mrr_over_time} m

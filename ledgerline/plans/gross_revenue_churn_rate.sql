@@ -1,0 +1,2 @@
+-- gross_revenue_churn_rate per month of the mart.
+SELECT month, gross_revenue_churn_rate FROM ${mrr_over_time} m

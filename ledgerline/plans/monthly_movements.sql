@@ -1,0 +1,2 @@
+-- Ending MRR and the four movements per month.
+SELECT month, ending_mrr, new_mrr, churned_mrr, expansion_mrr, contraction_mrr FROM ${mrr_over_time} m

@@ -101,12 +101,16 @@ def account_mrr(sm: DataFrame) -> DataFrame:
     return sm.groupBy("account_id", "month").agg(F.sum("mrr_amount").alias("mrr"))
 
 
-def mart_from_subscription_months(sm: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The nine-column mart, optionally computed separately per ``keys`` group."""
+def monthly_movements(sm: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per month (and group): ending MRR and the four movements, in one aggregation.
+
+    Expansion and contraction compare each account with its previous row and
+    count only when both amounts are above 0; contraction is positive.
+    """
     keys = keys or []
     deltas = with_previous_mrr(account_month_parts(sm, keys), keys)
     both_positive = (F.col("prev_mrr") > 0) & (F.col("mrr") > 0)
-    monthly = deltas.groupBy(*keys, "month").agg(
+    return deltas.groupBy(*keys, "month").agg(
         _money(F.sum("mrr")).alias("ending_mrr"),
         _money(F.sum("new_part")).alias("new_mrr"),
         _money(F.sum("churned_part")).alias("churned_mrr"),
@@ -117,16 +121,32 @@ def mart_from_subscription_months(sm: DataFrame, keys: list[str] | None = None)
             "contraction_mrr"
         ),
     )
+
+
+def with_starting_mrr(monthly: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Add ``starting_mrr``: the previous month row's ending MRR, or 0."""
+    keys = keys or []
     # One row per month (and group): this window is small by construction.
     w = Window.partitionBy(*keys).orderBy("month")
-    starting = F.coalesce(F.lag("ending_mrr").over(w), _zero_sum())
-    with_start = monthly.withColumn("starting_mrr", starting)
-    net_new = _money(
-        F.col("new_mrr") + F.col("expansion_mrr") - F.col("contraction_mrr") - F.col("churned_mrr")
-    )
-    rate = F.when(F.col("starting_mrr") == 0, F.lit(0.0)).otherwise(
+    return monthly.withColumn("starting_mrr", F.coalesce(F.lag("ending_mrr").over(w), _zero_sum()))
+
+
+def net_new_mrr_column() -> F.Column:
+    """new + expansion - contraction - churned (NULL when a term is NULL)."""
+    return _money(F.col("new_mrr") + F.col("expansion_mrr") - F.col("contraction_mrr") - F.col("churned_mrr"))
+
+
+def churn_rate_column() -> F.Column:
+    """Churned over starting MRR; 0 when starting is 0; neither rounded nor clamped."""
+    return F.when(F.col("starting_mrr") == 0, F.lit(0.0)).otherwise(
         F.col("churned_mrr").cast("double") / F.col("starting_mrr").cast("double")
     )
+
+
+def mart_from_subscription_months(sm: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The nine-column mart, optionally computed separately per ``keys`` group."""
+    keys = keys or []
+    with_start = with_starting_mrr(monthly_movements(sm, keys), keys)
     return with_start.select(
         *keys,
         "month",
@@ -135,9 +155,9 @@ def mart_from_subscription_months(sm: DataFrame, keys: list[str] | None = None)
         "expansion_mrr",
         "contraction_mrr",
         "churned_mrr",
-        net_new.alias("net_new_mrr"),
+        net_new_mrr_column().alias("net_new_mrr"),
         "ending_mrr",
-        rate.alias("gross_revenue_churn_rate"),
+        churn_rate_column().alias("gross_revenue_churn_rate"),
     )
 
 

@@ -1,0 +1,2 @@
+-- net_new_mrr per month of the mart.
+SELECT month, net_new_mrr FROM ${mrr_over_time} m

@@ -1,0 +1,2 @@
+-- Whether each subscription month is the subscription's start month.
+SELECT subscription_id, month, is_new_mrr_month FROM ${subscription_months} sm

@@ -1,0 +1,2 @@
+-- new_mrr per month of the mart.
+SELECT month, new_mrr FROM ${mrr_over_time} m

@@ -88,6 +88,14 @@ def calendar_cap(periods: DataFrame, as_of: dt.date | str | None = None) -> Colu
     return periods.select(month_start(F.coalesce(F.max("end_date"), date_literal(as_of)))).scalar()
 
 
+def date_bounds(periods: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Earliest start date and latest end date (``as_of`` when nothing has ended), one row."""
+    return periods.agg(
+        F.min("start_date").alias("min_date"),
+        F.coalesce(F.max("end_date"), date_literal(as_of)).alias("max_date"),
+    )
+
+
 def month_calendar(periods: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Month starts from the earliest start month to the cap, inclusive.
 

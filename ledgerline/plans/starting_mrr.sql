@@ -1,0 +1,2 @@
+-- starting_mrr per month of the mart.
+SELECT month, starting_mrr FROM ${mrr_over_time} m

@@ -1,0 +1,7 @@
+-- Feature usage rows numbered 1..n in the order of all their columns.
+SELECT row_number() OVER (ORDER BY usage_id NULLS FIRST, subscription_id NULLS FIRST, usage_date NULLS FIRST,
+                                   feature_name NULLS FIRST, usage_count NULLS FIRST,
+                                   usage_duration_secs NULLS FIRST, error_count NULLS FIRST,
+                                   is_beta_feature NULLS FIRST, ingested_at NULLS FIRST) AS id,
+       *
+FROM feature_usage

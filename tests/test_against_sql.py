@@ -135,6 +135,36 @@ CASES = {
     ),
     "subscription_change_audit": (jobs.subscription_change_audit, {}, "subscription_change_audit", {}),
     "primary_key_check": (jobs.primary_key_check, {}, "primary_key_check", {}),
+    "date_bounds": (jobs.date_bounds, {}, "date_bounds", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "account_mrr": (jobs.account_mrr, {}, "account_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "monthly_movements": (jobs.monthly_movements, {}, "monthly_movements", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "expansion_mrr": (jobs.expansion_mrr, {}, "expansion_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "contraction_mrr": (jobs.contraction_mrr, {}, "contraction_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "new_mrr": (jobs.new_mrr, {}, "new_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "churned_mrr": (jobs.churned_mrr, {}, "churned_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "ending_mrr": (jobs.ending_mrr, {}, "ending_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "starting_mrr": (jobs.starting_mrr, {}, "starting_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "net_new_mrr": (jobs.net_new_mrr, {}, "net_new_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "gross_revenue_churn_rate": (
+        jobs.gross_revenue_churn_rate,
+        {},
+        "gross_revenue_churn_rate",
+        {"as_of": jobs.EXPORT_DATE_SQL},
+    ),
+    "new_month_flag": (jobs.new_month_flag, {}, "new_month_flag", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "churned_month_flag": (jobs.churned_month_flag, {}, "churned_month_flag", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "surrogate_key": (jobs.surrogate_key, {}, "surrogate_key", {}),
+    "mart_first_months": (jobs.mart_first_months, {"n": 7}, "mart_first_months", {"as_of": jobs.EXPORT_DATE_SQL, "n": "7"}),
+    "mart_ordered": (jobs.mart_ordered, {}, "mart_ordered", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "heavy_hitter_subscriptions": (jobs.heavy_hitter_subscriptions, {}, "heavy_hitter_subscriptions", {"phi": "0.01"}),
+    "stored_subscription_upsert": (jobs.stored_subscription_upsert, {}, "subscription_upsert", {}),
+    "stored_subscription_history": (jobs.stored_subscription_history, {}, "subscription_history", {}),
+    "stored_mart_after_updates": (
+        jobs.stored_mart_after_updates,
+        {},
+        "mrr_over_time",
+        {"as_of": jobs.EXPORT_DATE_SQL, "subs": "(" + load_sql("subscription_upsert") + ")"},
+    ),
 }
 
 
