@@ -68,11 +68,19 @@ def stage_inputs(
     return staged
 
 
-def _stamped(df: DataFrame, load_time: dt.datetime | None) -> DataFrame:
+def ingest_timestamp(df: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
+    """Stamp every row of one load with the same ``ingested_at``.
+
+    Without an explicit time, ``localtimestamp()`` is used; Spark evaluates it
+    once per query, so all rows of the load share it.
+    """
     stamp = F.localtimestamp() if load_time is None else F.lit(load_time).cast("timestamp_ntz")
     return df.withColumn("ingested_at", stamp)
 
 
+_stamped = ingest_timestamp
+
+
 def load_raw_layer(
     spark: SparkSession,
     inputs: dict[str, str],
