@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import keys, versions
-from ledgerline.plans import approx, churn, incremental, pipeline, quality, revenue, staging, support, usage
+from ledgerline.plans import approx, churn, incremental, models, pipeline, quality, revenue, staging, support, usage
 from ledgerline.plans import mrr as mrr_plans
+from ledgerline.functions.dates import date_literal, month_start
 from ledgerline.sources.tables import TABLE_NAMES, read_table
 from ledgerline.sources.warehouse import Warehouse, default_root
 
@@ -510,3 +511,86 @@ def surrogate_key(spark: SparkSession, folder: str, start: int = 1) -> DataFrame
     usage_rows = _usage(spark, folder)
     ordered = usage_rows.orderBy(*[F.col(c).asc_nulls_first() for c in usage_rows.columns])
     return keys.with_dense_ids(ordered, start)
+
+
+# --- account models -------------------------------------------------------
+
+
+def _features(spark: SparkSession, folder: str, as_of: AsOf) -> DataFrame:
+    subs = _subs(spark, folder)
+    return models.account_features(
+        read_table(spark, folder, "accounts"),
+        subs,
+        _usage(spark, folder),
+        _tickets(spark, folder),
+        _as_of(subs, as_of),
+    )
+
+
+def churn_risk_model(spark: SparkSession, folder: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
+    """Train the churn classifier, store model, scores and holdout AUC; return the stored scores.
+
+    Training uses labelled accounts whose id does not end in 0 or 1; those
+    are held out and only scored. Churn events are not used as features.
+    """
+    warehouse = _warehouse(spark, "models", folder, root)
+    warehouse.create_layers()
+    features = _features(spark, folder, as_of).checkpoint(eager=True)
+    model = models.train_churn_model(features)
+    model.write().overwrite().save(os.path.join(warehouse.root, "models", "churn_risk"))
+    scores = models.churn_scores(model, features)
+    warehouse.overwrite(scores, "mart", "churn_scores")
+    stored = warehouse.read("mart", "churn_scores")
+    auc = models.holdout_auc(stored)
+    warehouse.overwrite(
+        spark.createDataFrame([("holdout_auc", auc)], "metric string, value double"), "mart", "churn_model_metrics"
+    )
+    return warehouse.table("mart", "churn_scores").select("account_id", "churn_score", "is_holdout")
+
+
+def account_usage_segments(spark: SparkSession, folder: str, k: int = 5, as_of: AsOf = None) -> DataFrame:
+    """Accounts clustered into ``k`` usage segments (k-means on log-scaled usage and support)."""
+    return models.account_usage_segments(_features(spark, folder, as_of), k)
+
+
+def expansion_propensity(spark: SparkSession, folder: str, horizon: int = 3, as_of: AsOf = None) -> DataFrame:
+    """Likelihood that an account paying now expands its MRR within ``horizon`` months.
+
+    The model learns from the state ``horizon`` months ago (only data known
+    then) and what happened afterwards, then scores accounts paying now.
+    """
+    subs = _subs(spark, folder)
+    day = date_literal(_as_of(subs, as_of))
+    cutoff_day = F.add_months(day, -horizon)
+    cutoff_month = month_start(cutoff_day)
+    accounts = read_table(spark, folder, "accounts")
+    usage_rows = _usage(spark, folder)
+    tickets = _tickets(spark, folder)
+    then = models.account_features(
+        accounts,
+        subs.where(F.col("start_date") <= cutoff_day),
+        usage_rows.where(F.col("usage_date") <= cutoff_day),
+        tickets.where(F.col("submitted_at") < F.date_add(cutoff_day, 1)),
+        cutoff_day,
+    )
+    acct_months = mrr_plans.account_mrr(staging.subscription_months(staging.subscription_periods(subs), day))
+    labels = models.expansion_labels(acct_months, cutoff_month, horizon)
+    active = acct_months.where((F.col("month") == month_start(day)) & (F.col("mrr") > 0)).select("account_id")
+    now = models.account_features(accounts, subs, usage_rows, tickets, day)
+    return models.expansion_propensity(then, labels, now, active)
+
+
+def mrr_forecast(spark: SparkSession, folder: str, horizon: int = 6, as_of: AsOf = None) -> DataFrame:
+    """Linear-trend forecast of total and per-industry ending MRR for the next ``horizon`` months."""
+    subs = _subs(spark, folder)
+    day = _as_of(subs, as_of)
+    upto = month_start(date_literal(day))
+    total = mrr_plans.mrr_over_time(subs, day).where(F.col("month") <= upto)
+    total_fc = models.mrr_forecast(total, horizon).select(
+        F.lit("total").alias("segment_type"), F.lit(None).cast("string").alias("segment"), "*"
+    )
+    seg = mrr_plans.mrr_by_segment(subs, read_table(spark, folder, "accounts"), "industry", day).where(
+        F.col("month") <= upto
+    )
+    seg_fc = models.mrr_forecast(seg, horizon, keys=["segment"]).select(F.lit("industry").alias("segment_type"), "*")
+    return total_fc.unionByName(seg_fc)

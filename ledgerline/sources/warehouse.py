@@ -13,8 +13,7 @@ import os
 import tempfile
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import checkpoint_dir
 
@@ -35,7 +34,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise ValueError("spark.checkpoint.dir must name a shared folder")
     base = tempfile.mkdtemp(prefix="ledgerline-")
     spark.sparkContext.setCheckpointDir(base)
-    spark.conf.set("spark.checkpoint.dir", base)
     return base
 
 
@@ -85,25 +83,30 @@ class Warehouse:
         """The stored table through the catalog, registering it first."""
         return self.spark.table(self.register(layer, table))
 
+    def _stored_rows(self, location: str) -> int:
+        # Counting a Parquet table reads no column data, only file footers.
+        try:
+            return self.spark.read.parquet(location).count()
+        except AnalysisException:
+            return 0
+
     def _write(self, df: DataFrame, layer: str, table: str, mode: str, register: bool = True) -> int:
-        observation = Observation(f"{layer}.{table}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode(mode).parquet(self.location(layer, table))
+        """Write and return the rows written.
+
+        Rows are counted from the written files' footers rather than with a
+        second pass over the input. (Observed metrics would also avoid the
+        second pass, but a session that has used them cannot serialize the
+        transform of fitted ML models in Spark 4.1.)
+        """
+        location = self.location(layer, table)
+        before = self._stored_rows(location) if mode == "append" else 0
+        df.write.mode(mode).parquet(location)
         if register:
             self.register(layer, table)
-        return int(observation.get["rows"])
-
-    def overwrite_slice(self, df: DataFrame, layer: str, table: str, slice_name: str) -> int:
-        """Replace one slice (a partition folder such as ``increment=N``) of a table."""
-        return self._write(df, layer, f"{table}/{slice_name}", "overwrite", register=False)
-
-    def stage(self, df: DataFrame, run: str, name: str) -> tuple[str, int]:
-        """Write a run's private, unregistered copy; returns (location, rows)."""
-        rows = self._write(df, "_incoming", f"{run}/{name}", "overwrite", register=False)
-        return self.location("_incoming", f"{run}/{name}"), rows
+        return self._stored_rows(location) - before
 
     def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
-        """Replace a table's content; returns the rows written (counted during the write)."""
+        """Replace a table's content; returns the rows written."""
         return self._write(df, layer, table, "overwrite")
 
     def append(self, df: DataFrame, layer: str, table: str) -> int:

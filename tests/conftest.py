@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from ledgerline.session import build_session
+from ledgerline.session import build_session, checkpoint_dir
 
 
 @pytest.fixture(scope="session")
@@ -45,9 +45,8 @@ def spark(scratch):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not checkpoint_dir(session):
         path = os.path.join(scratch, "checkpoints")
         session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
     yield session
     session.stop()
