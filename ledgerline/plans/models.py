@@ -145,12 +145,32 @@ def train_churn_model(features: DataFrame) -> PipelineModel:
     return churn_pipeline().fit(train)
 
 
+def probability(model: PipelineModel, features: DataFrame) -> Column:
+    """The fitted logistic model's positive-class probability as a built-in expression.
+
+    The feature stages (indexers, encoders, assembler) run as fitted; the
+    logistic part is applied from its coefficients, sigmoid(b + w . x), so
+    scoring is plain JVM arithmetic inside whole-stage codegen and needs no
+    model closure on the executors.
+    """
+    logistic = model.stages[-1]
+    weights = F.array(*[F.lit(float(w)) for w in logistic.coefficients.toArray()])
+    dot = F.aggregate(
+        F.zip_with(vector_to_array(F.col("features")), weights, lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b
+    )
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(float(logistic.intercept)) + dot)))
+
+
+def assemble(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Apply the fitted feature stages (everything but the classifier)."""
+    return PipelineModel(model.stages[:-1]).transform(features)
+
+
 def churn_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Churn probability for every account, with its holdout mark."""
-    scored = model.transform(features)
-    return scored.select(
+    return assemble(model, features).select(
         "account_id",
-        vector_to_array("probability")[1].alias("churn_score"),
+        probability(model, features).alias("churn_score"),
         is_holdout(F.col("account_id")).alias("is_holdout"),
         "churn_flag",
     )
@@ -212,8 +232,8 @@ def expansion_propensity(
     """Train on a past cutoff (features then, expansion after), score accounts active now."""
     train = features_then.join(labels, "account_id")
     model = churn_pipeline().fit(train)
-    scored = model.transform(features_now.join(active_now, "account_id", "left_semi"))
-    return scored.select("account_id", vector_to_array("probability")[1].alias("expansion_score"))
+    scored = assemble(model, features_now.join(active_now, "account_id", "left_semi"))
+    return scored.select("account_id", probability(model, scored).alias("expansion_score"))
 
 
 # --- MRR forecast ---------------------------------------------------------
