@@ -384,6 +384,13 @@ def mart_first_months(
     return pipeline.stored_mart_first_months(warehouse, n)
 
 
+def materialize_table(spark: SparkSession, folder: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
+    """Store the subscription-month staging model and return it as later models see it (through the catalog)."""
+    warehouse = _warehouse(spark, "materialize", folder, root)
+    warehouse.create_layers()
+    return warehouse.materialize(subscription_months(spark, folder, as_of), "staging", "staging_subscription_months")
+
+
 # --- approximate reports --------------------------------------------------
 
 

@@ -24,11 +24,12 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators.keys import require_unique_key, with_dense_ids
 from ledgerline.plans import mrr as mrr_plans
 from ledgerline.plans import staging
-from ledgerline.schemas import RAW_TABLES
+from ledgerline.schemas import RAW_TABLES, with_load_stamp
 from ledgerline.sources.csv import NA_TOKENS, read_delivery
 from ledgerline.sources.warehouse import Warehouse
 
@@ -39,6 +40,26 @@ def _missing_inputs(inputs: dict[str, str]) -> list[str]:
     return [name for name in RAW_TABLES if name not in inputs]
 
 
+def raw_schema(name: str) -> T.StructType:
+    """The stored schema of a raw table: generated id (feature usage only), delivered columns, load stamp."""
+    schema, key = RAW_TABLES[name]
+    stamped = with_load_stamp(schema)
+    if key is None:
+        return T.StructType([T.StructField("id", T.LongType(), False)] + list(stamped.fields))
+    return stamped
+
+
+def init_layers(warehouse: Warehouse) -> list[str]:
+    """Ensure the three namespaces and recreate the five raw tables empty, with their declared types."""
+    spark = warehouse.spark
+    warehouse.create_layers()
+    names = []
+    for name in RAW_TABLES:
+        warehouse.overwrite(spark.createDataFrame([], raw_schema(name)), "raw", RAW_NAMES[name])
+        names.append(f"raw.{RAW_NAMES[name]}")
+    return names
+
+
 def stage_inputs(
     warehouse: Warehouse,
     inputs: dict[str, str],

@@ -106,6 +106,11 @@ class Warehouse:
         """Replace a table's content; returns the rows written (counted during the write)."""
         return self._write(df, layer, table, "overwrite")
 
+    def materialize(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Replace a table with a query result; later steps scan the stored table."""
+        self.overwrite(df, layer, table)
+        return self.table(layer, table)
+
     def append(self, df: DataFrame, layer: str, table: str) -> int:
         """Append to a table, keeping stored rows; returns the rows written."""
         return self._write(df, layer, table, "append")

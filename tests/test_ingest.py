@@ -187,3 +187,27 @@ def test_full_refresh_equals_mart_on_loaded_subscriptions(spark, tmp):
     ordered = pipeline.stored_mart_ordered(Warehouse(spark.newSession(), warehouse.root)).collect()
     assert [r.month for r in ordered] == sorted(r.month for r in mart)
     assert spark.sql("SELECT count(*) AS n FROM staging.staging_subscription_months").first().n > 0
+
+
+def test_init_layers_empties_raw_tables_with_the_loaded_types(spark, tmp):
+    warehouse = Warehouse(spark, os.path.join(tmp, "wh"))
+    pipeline.load_raw_layer(spark, deliveries(tmp, GOOD_SUBS, GOOD_USAGE), warehouse, load_time=LOAD_TIME)
+    loaded = {t: warehouse.read("raw", t).schema for t in pipeline.RAW_NAMES.values()}
+    names = pipeline.init_layers(warehouse)
+    assert names == [f"raw.{t}" for t in pipeline.RAW_NAMES.values()]
+    other = Warehouse(spark.newSession(), warehouse.root)
+    for table, schema in loaded.items():
+        stored = other.table("raw", table)
+        assert stored.count() == 0
+        assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in schema]
+
+
+def test_materialized_model_is_read_back_through_the_catalog(spark, tmp):
+    warehouse = Warehouse(spark, os.path.join(tmp, "wh"))
+    warehouse.create_layers()
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
+    stored = warehouse.materialize(df, "staging", "numbers")
+    assert sorted(tuple(r) for r in stored.collect()) == [(1, "a"), (2, "b")]
+    assert sorted(tuple(r) for r in spark.sql("SELECT * FROM staging.numbers").collect()) == [(1, "a"), (2, "b")]
+    warehouse.materialize(df.where("n = 2"), "staging", "numbers")
+    assert [tuple(r) for r in spark.table("staging.numbers").collect()] == [(2, "b")]
