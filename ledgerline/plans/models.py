@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,14 +124,53 @@ def is_holdout(account_id: Column) -> Column:
     return F.substring(account_id, -1, 1).isin("0", "1")
 
 
+# Heavy-tailed counts and amounts enter the classifiers as log1p of the value.
+LOG_SCALED = [
+    "usage_rows",
+    "usage_count",
+    "usage_errors",
+    "usage_days",
+    "tickets",
+    "escalations",
+    "total_mrr",
+    "open_mrr",
+    "seats",
+    "tenure_days",
+    "days_since_last_use",
+    "days_since_last_end",
+    "avg_resolution_hours",
+]
+# Intensity ratios: support load and activity per month of tenure, errors per
+# use, share of subscriptions still open.
+RATIOS = {
+    "tickets_per_month": "log1p(tickets / greatest(tenure_days / 30.0, 1.0))",
+    "use_days_per_month": "log1p(usage_days / greatest(tenure_days / 30.0, 1.0))",
+    "errors_per_use": "usage_errors / greatest(usage_count, 1.0)",
+    "open_share": "open_subscriptions / greatest(subscriptions, 1.0)",
+}
+
+
+def derived_inputs() -> SQLTransformer:
+    """Log-scaled counts and the ratios, as a stage stored with the model."""
+    logged = [f"log1p(greatest({c}, 0.0)) AS log_{c}" for c in LOG_SCALED]
+    ratios = [f"{expr} AS {name}" for name, expr in RATIOS.items()]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(logged + ratios)} FROM __THIS__")
+
+
+def classifier_inputs() -> list[str]:
+    plain = [c for c in NUMERIC if c not in LOG_SCALED]
+    return plain + [f"log_{c}" for c in LOG_SCALED] + list(RATIOS) + MISSING_FLAGS
+
+
 def churn_pipeline(reg_param: float = 0.01) -> Pipeline:
     indexed = [c + "_idx" for c in CATEGORICAL]
     encoded = [c + "_vec" for c in CATEGORICAL]
     return Pipeline(
         stages=[
+            derived_inputs(),
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(inputCols=NUMERIC + MISSING_FLAGS + encoded, outputCol="features"),
+            VectorAssembler(inputCols=classifier_inputs() + encoded, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100),
         ]
     )
