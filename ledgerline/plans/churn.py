@@ -62,23 +62,35 @@ def churn_revenue_lost(churn_events: DataFrame, account_months: DataFrame) -> Da
     )
 
 
-def churn_event_checks(churn_events: DataFrame, accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def churn_event_checks(
+    churn_events: DataFrame, accounts: DataFrame, subscriptions: DataFrame, salts: int = 16
+) -> DataFrame:
     """One row per churn event and rule it breaks.
 
     Whether the account was still subscribed is found by joining the events
-    to the account's subscriptions on account and date range; adaptive
-    execution splits a very large account's partition in that join.
+    to the account's subscriptions on account and date range. One account may
+    own a large share of all subscriptions, so the join key is salted: each
+    subscription goes to one of ``salts`` buckets by a hash of its id, and
+    each event (churn events are few per account) is copied to every bucket.
+    A hot account is then split over ``salts`` tasks while the number of
+    compared pairs stays the same.
     """
     acct = accounts.select("account_id", "signup_date", F.lit(True).alias("_known"))
     e = churn_events.select("churn_event_id", "account_id", "churn_date")
     subs = subscriptions.where(F.col("account_id").isNotNull() & F.col("start_date").isNotNull()).select(
-        F.col("account_id").alias("_acct"), "start_date", "end_date"
+        F.col("account_id").alias("_acct"),
+        F.pmod(F.xxhash64("subscription_id"), F.lit(salts)).cast("int").alias("_salt"),
+        "start_date",
+        "end_date",
+    )
+    events = e.where(F.col("account_id").isNotNull() & F.col("churn_date").isNotNull()).select(
+        "churn_event_id", "account_id", "churn_date", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
     )
     open_at = (
-        e.where(F.col("account_id").isNotNull() & F.col("churn_date").isNotNull())
-        .join(
+        events.join(
             subs,
             (F.col("account_id") == F.col("_acct"))
+            & (F.col("salt") == F.col("_salt"))
             & (F.col("start_date") <= F.col("churn_date"))
             & (F.col("end_date").isNull() | (F.col("end_date") > F.col("churn_date"))),
         )
