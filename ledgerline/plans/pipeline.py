@@ -63,11 +63,12 @@ def init_layers(warehouse: Warehouse) -> list[str]:
 def stage_inputs(
     warehouse: Warehouse,
     inputs: dict[str, str],
+    run: str,
     fmt: str = "csv",
     na_tokens: tuple[str, ...] = NA_TOKENS,
     tables: tuple[str, ...] | None = None,
 ) -> dict[str, tuple[str, int]]:
-    """Validate and stage deliveries; returns table -> (staged location, rows).
+    """Validate and stage deliveries under ``run``; returns table -> (staged location, rows).
 
     Raises before anything outside this run's staging folder is written.
     """
@@ -76,7 +77,6 @@ def stage_inputs(
     missing = [n for n in names if n not in inputs]
     if missing:
         raise ValueError(f"no input given for {missing}")
-    run = uuid.uuid4().hex
     staged = {}
     for name in names:
         schema, _ = RAW_TABLES[name]
@@ -89,6 +89,11 @@ def stage_inputs(
     return staged
 
 
+def new_run() -> str:
+    """A fresh id for one load run's private staging folder."""
+    return uuid.uuid4().hex
+
+
 def ingest_timestamp(df: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
     """Stamp every row of one load with the same ``ingested_at``.
 
@@ -110,16 +115,24 @@ def load_raw_layer(
     na_tokens: tuple[str, ...] = NA_TOKENS,
     load_time: dt.datetime | None = None,
 ) -> DataFrame:
-    """Empty the five raw tables and load the deliveries; rows loaded per table."""
+    """Empty the five raw tables and load the deliveries; rows loaded per table.
+
+    The run's staged copies are deleted once the raw tables are written, or
+    when the load is rejected.
+    """
     warehouse.create_layers()
-    staged = stage_inputs(warehouse, inputs, fmt, na_tokens)
-    counts = []
-    for name, (location, rows) in staged.items():
-        df = _stamped(spark.read.parquet(location), load_time)
-        if RAW_TABLES[name][1] is None:
-            df = with_dense_ids(df, start=1, pin=False)
-        warehouse.overwrite(df, "raw", RAW_NAMES[name])
-        counts.append((RAW_NAMES[name], rows))
+    run = new_run()
+    try:
+        staged = stage_inputs(warehouse, inputs, run, fmt, na_tokens)
+        counts = []
+        for name, (location, rows) in staged.items():
+            df = _stamped(spark.read.parquet(location), load_time)
+            if RAW_TABLES[name][1] is None:
+                df = with_dense_ids(df, start=1, pin=False)
+            warehouse.overwrite(df, "raw", RAW_NAMES[name])
+            counts.append((RAW_NAMES[name], rows))
+    finally:
+        warehouse.discard_stage(run)
     return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
 
 
@@ -138,18 +151,22 @@ def append_load(
     already stored. Feature usage continues its id after the stored maximum.
     """
     schema, key = RAW_TABLES[table]
-    staged = stage_inputs(warehouse, {table: path}, fmt, na_tokens, tables=(table,))
-    location, _ = staged[table]
-    stored = warehouse.read("raw", RAW_NAMES[table]) if warehouse.exists("raw", RAW_NAMES[table]) else None
-    df = _stamped(spark.read.parquet(location), load_time)
-    if key:
-        require_unique_key(df, stored, key, table)
-    elif stored is not None:
-        next_id = stored.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
-        df = with_dense_ids(df, start=next_id, pin=False)
-    else:
-        df = with_dense_ids(df, start=1, pin=False)
-    return warehouse.append(df, "raw", RAW_NAMES[table])
+    run = new_run()
+    try:
+        staged = stage_inputs(warehouse, {table: path}, run, fmt, na_tokens, tables=(table,))
+        location, _ = staged[table]
+        stored = warehouse.read("raw", RAW_NAMES[table]) if warehouse.exists("raw", RAW_NAMES[table]) else None
+        df = _stamped(spark.read.parquet(location), load_time)
+        if key:
+            require_unique_key(df, stored, key, table)
+        elif stored is not None:
+            next_id = stored.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
+            df = with_dense_ids(df, start=next_id, pin=False)
+        else:
+            df = with_dense_ids(df, start=1, pin=False)
+        return warehouse.append(df, "raw", RAW_NAMES[table])
+    finally:
+        warehouse.discard_stage(run)
 
 
 def build_models(spark: SparkSession, warehouse: Warehouse, as_of: dt.date | str | Column | None = None) -> DataFrame:

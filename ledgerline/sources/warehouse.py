@@ -102,6 +102,12 @@ class Warehouse:
         rows = self._write(df, "_incoming", f"{run}/{name}", "overwrite", register=False)
         return self.location("_incoming", f"{run}/{name}"), rows
 
+    def discard_stage(self, run: str) -> None:
+        """Delete the private staging folder of ``run``, which that load run created itself."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.location("_incoming", run))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a table's content; returns the rows written (counted during the write)."""
         return self._write(df, layer, table, "overwrite")

@@ -211,3 +211,14 @@ def test_materialized_model_is_read_back_through_the_catalog(spark, tmp):
     assert sorted(tuple(r) for r in spark.sql("SELECT * FROM staging.numbers").collect()) == [(1, "a"), (2, "b")]
     warehouse.materialize(df.where("n = 2"), "staging", "numbers")
     assert [tuple(r) for r in spark.table("staging.numbers").collect()] == [(2, "b")]
+
+
+def test_loads_leave_no_staged_copies(spark, tmp):
+    warehouse = Warehouse(spark, os.path.join(tmp, "wh"))
+    inputs = deliveries(tmp, GOOD_SUBS, GOOD_USAGE)
+    pipeline.load_raw_layer(spark, inputs, warehouse, load_time=LOAD_TIME)
+    pipeline.append_load(spark, "feature_usage", inputs["feature_usage"], warehouse, load_time=LOAD_TIME)
+    with pytest.raises(KeyViolation):
+        pipeline.append_load(spark, "accounts", inputs["accounts"], warehouse, load_time=LOAD_TIME)
+    incoming = os.path.join(warehouse.root, "_incoming")
+    assert not os.path.exists(incoming) or os.listdir(incoming) == []
