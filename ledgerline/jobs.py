@@ -89,6 +89,11 @@ def mrr_by_segment(spark: SparkSession, folder: str, dimension: str = "industry"
     return mrr_plans.mrr_by_segment(subs, accounts, dimension, _as_of(subs, as_of))
 
 
+def mrr_by_plan_tier(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    subs = _subs(spark, folder)
+    return mrr_plans.mrr_by_plan_tier(subs, _as_of(subs, as_of))
+
+
 # --- revenue reports ------------------------------------------------------
 
 
@@ -194,6 +199,10 @@ def _tickets(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "support_tickets")
 
 
+def ticket_sla_breaches(spark: SparkSession, folder: str, targets: dict[str, int] | None = None) -> DataFrame:
+    return support.ticket_sla_breaches(_tickets(spark, folder), targets)
+
+
 def ticket_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     return support.ticket_monthly_summary(_tickets(spark, folder))
 

@@ -184,6 +184,19 @@ def quick_ratio(mart: DataFrame) -> DataFrame:
     return out.withColumn("quick_ratio", ratio)
 
 
+def mrr_by_plan_tier(subscriptions: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """The MRR mart computed separately within each subscription plan tier.
+
+    The tier is the subscription's own ``plan_tier`` (trimmed, lower-cased;
+    NULL when missing or blank), so an account holding subscriptions on two
+    tiers is one account in each tier's expansion and contraction. The
+    calendar and its cap are those of all subscriptions.
+    """
+    sm = subscription_months(subscription_periods(subscriptions), as_of)
+    tiered = sm.withColumn("plan_tier", canonical_label("plan_tier"))
+    return mart_from_subscription_months(tiered, ["plan_tier"])
+
+
 SEGMENT_DIMENSIONS = ("industry", "country", "referral_source")
 
 

@@ -86,6 +86,48 @@ def ticket_backlog_daily(tickets: DataFrame, through: dt.date | str | Column | N
     )
 
 
+# Default first-response targets in minutes per canonical priority.
+FIRST_RESPONSE_TARGETS = {"urgent": 60, "high": 240, "medium": 480, "low": 1440}
+
+
+def ticket_sla_breaches(tickets: DataFrame, targets: dict[str, int] | None = None) -> DataFrame:
+    """First-response target breaches per month of submission and priority.
+
+    The priority is trimmed and lower-cased; a priority without a target
+    (unknown, NULL) keeps its rows with a NULL target and no breaches. A
+    ticket breaches when its first response took longer than the target;
+    tickets without a response time are counted but cannot breach. The
+    targets are a literal map in the plan, so no join is needed.
+    """
+    targets = targets or FIRST_RESPONSE_TARGETS
+    table = F.create_map(*[x for k, v in sorted(targets.items()) for x in (F.lit(k), F.lit(v))])
+    t = tickets.where(F.col("submitted_at").isNotNull()).select(
+        month_start(F.to_date("submitted_at")).alias("month"),
+        canonical_label("priority").alias("priority"),
+        F.col("first_response_time_minutes").alias("response"),
+    )
+    t = t.withColumn("target", F.element_at(table, F.col("priority")))
+    measured = F.col("response").isNotNull() & F.col("target").isNotNull()
+    out = t.groupBy("month", "priority").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(measured).alias("measured"),
+        F.count_if(measured & (F.col("response") > F.col("target"))).alias("breaches"),
+        F.max("target").alias("target_minutes"),
+        F.max("response").alias("worst_response_minutes"),
+    )
+    rate = F.when(F.col("measured") > 0, F.col("breaches").cast("double") / F.col("measured").cast("double"))
+    return out.select(
+        "month",
+        "priority",
+        F.col("target_minutes").cast("int").alias("target_minutes"),
+        "tickets",
+        "measured",
+        "breaches",
+        rate.alias("breach_rate"),
+        F.col("worst_response_minutes").cast("int").alias("worst_response_minutes"),
+    )
+
+
 def account_support_monthly(tickets: DataFrame, account_months: DataFrame) -> DataFrame:
     """Tickets per account and month next to the account's MRR that month."""
     t = tickets.where(F.col("account_id").isNotNull() & F.col("submitted_at").isNotNull())

@@ -36,6 +36,8 @@ CASES = {
         {"as_of": jobs.EXPORT_DATE_SQL, "dimension": "industry"},
     ),
     "quick_ratio": (jobs.quick_ratio, {}, "quick_ratio", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "mrr_by_plan_tier": (jobs.mrr_by_plan_tier, {}, "mrr_by_plan_tier", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "ticket_sla_breaches": (jobs.ticket_sla_breaches, {}, "ticket_sla_breaches", {}),
     "plan_mix_monthly": (jobs.plan_mix_monthly, {}, "plan_mix_monthly", {"as_of": jobs.EXPORT_DATE_SQL}),
     "signup_cohort_mrr": (jobs.signup_cohort_mrr, {}, "signup_cohort_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
     "net_revenue_retention": (
