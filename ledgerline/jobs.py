@@ -543,6 +543,11 @@ def _features(spark: SparkSession, folder: str, as_of: AsOf) -> DataFrame:
     )
 
 
+def account_model_features(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The per-account feature table the account models learn from (no churn events in it)."""
+    return _features(spark, folder, as_of)
+
+
 def churn_risk_model(spark: SparkSession, folder: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
     """Train the churn classifier, store model, scores and holdout AUC; return the stored scores.
 

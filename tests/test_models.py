@@ -110,3 +110,22 @@ def test_forecast_job_covers_total_and_segments(spark, small):
     totals = out.where(F.col("segment_type") == "total").count()
     assert totals == 4
     assert out.where(F.col("forecast_mrr") < 0).count() == 0
+
+
+def test_feature_table_counts_match_sql(spark, medium):
+    from .helpers import duckdb_rows
+
+    features = jobs.account_model_features(spark, medium)
+    got = {r.account_id: (r.subscriptions, r.tickets) for r in features.select("account_id", "subscriptions", "tickets").collect()}
+    want = {
+        r[0]: (float(r[1]), float(r[2]))
+        for r in duckdb_rows(
+            medium,
+            "SELECT a.account_id, "
+            "(SELECT count(*) FROM subscriptions s WHERE s.account_id = a.account_id), "
+            "(SELECT count(*) FROM support_tickets t WHERE t.account_id = a.account_id) FROM accounts a",
+        )
+    }
+    assert got == want
+    numeric = [c for c in models.NUMERIC]
+    assert features.where(" OR ".join(f"{c} IS NULL" for c in numeric)).count() == 0
