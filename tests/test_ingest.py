@@ -222,3 +222,33 @@ def test_loads_leave_no_staged_copies(spark, tmp):
         pipeline.append_load(spark, "accounts", inputs["accounts"], warehouse, load_time=LOAD_TIME)
     incoming = os.path.join(warehouse.root, "_incoming")
     assert not os.path.exists(incoming) or os.listdir(incoming) == []
+
+
+def test_line_breaks_only_where_declared(spark, tmp):
+    # Made-up account whose quoted name holds a line break.
+    inputs = deliveries(tmp, GOOD_SUBS, GOOD_USAGE)
+    inputs["accounts"] = write(tmp, "accounts_nl.csv", 'account_id,account_name\nA-1,"One\nLine"\nA-2,Two\n')
+    warehouse = Warehouse(spark, os.path.join(tmp, "wh"))
+    with pytest.raises(Exception):
+        pipeline.load_raw_layer(spark, inputs, warehouse, load_time=LOAD_TIME)
+    pipeline.load_raw_layer(
+        spark, inputs, warehouse, load_time=LOAD_TIME, multi_line_tables=("accounts", "churn_events")
+    )
+    names = sorted(r.account_name for r in warehouse.read("raw", "raw_accounts").collect())
+    assert names == ["One\nLine", "Two"]
+
+
+def test_line_by_line_files_split_across_tasks(spark, tmp):
+    body = "".join(f"U-{i},S-1,2024-01-01,chat,1\n" for i in range(20000))
+    path = write(tmp, "usage.csv", USAGE_HEADER + body)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        from ledgerline.schemas import FEATURE_USAGE
+
+        split = read_delivery(spark, path, FEATURE_USAGE, multi_line=False)
+        whole = read_delivery(spark, path, FEATURE_USAGE, multi_line=True)
+        assert split.rdd.getNumPartitions() > 1 and whole.rdd.getNumPartitions() == 1
+        assert split.count() == whole.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
