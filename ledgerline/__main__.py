@@ -13,6 +13,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from ledgerline import jobs
 from ledgerline.session import build_session
 
@@ -22,8 +24,11 @@ def _job_names() -> list[str]:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "folder"]:
+        signature = inspect.signature(fn)
+        params = list(signature.parameters)
+        returns = signature.return_annotation
+        required = [p for p in list(signature.parameters.values())[2:] if p.default is inspect.Parameter.empty]
+        if params[:2] == ["spark", "folder"] and not required and returns in ("DataFrame", DataFrame):
             names.append(name)
     return sorted(names)
 
