@@ -70,9 +70,10 @@ def test_holdout_labels_never_reach_training(spark, medium):
         model = models.train_churn_model(features)
         return {r.account_id: r.churn_score for r in models.churn_scores(model, features).collect()}
 
-    first, second = scores(accounts), scores(flipped)
+    first, second, again = scores(accounts), scores(flipped), scores(accounts)
     assert first.keys() == second.keys()
     assert all(first[k] == pytest.approx(second[k], abs=1e-12) for k in first)
+    assert again == first
 
 
 def test_usage_segments_assign_each_account_once(spark, medium):
