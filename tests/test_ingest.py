@@ -252,3 +252,10 @@ def test_line_by_line_files_split_across_tasks(spark, tmp):
         assert split.count() == whole.count() == 20000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_short_row_fails_in_both_parsing_modes(spark, tmp, multi_line):
+    csv = "account_id,account_name,industry\nA-1,One,tech\nA-2,Two\n"
+    with pytest.raises(Exception):
+        read_delivery(spark, write(tmp, "short.csv", csv), ACCOUNTS, multi_line=multi_line).collect()
