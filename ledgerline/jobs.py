@@ -21,6 +21,7 @@ from ledgerline.plans import approx, churn, incremental, models, pipeline, quali
 from ledgerline.plans import mrr as mrr_plans
 from ledgerline.functions.dates import date_literal, month_start
 from ledgerline.sources.tables import TABLE_NAMES, read_table
+from ledgerline.session import reliable_checkpoint
 from ledgerline.sources.warehouse import Warehouse, default_root
 
 AsOf = dt.date | str | Column | None
@@ -556,7 +557,7 @@ def churn_risk_model(spark: SparkSession, folder: str, as_of: AsOf = None, root:
     """
     warehouse = _warehouse(spark, "models", folder, root)
     warehouse.create_layers()
-    features = _features(spark, folder, as_of).checkpoint(eager=True)
+    features = reliable_checkpoint(_features(spark, folder, as_of))
     model = models.train_churn_model(features)
     model.write().overwrite().save(os.path.join(warehouse.root, "models", "churn_risk"))
     scores = models.churn_scores(model, features)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import reliable_checkpoint
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -59,7 +61,7 @@ def with_dense_ids(df: DataFrame, start: int | Column = 1, id_col: str = "id", p
     ``start`` may be a column, e.g. a scalar subquery for "after the stored
     maximum".
     """
-    pinned = df.checkpoint(eager=True) if pin else df
+    pinned = reliable_checkpoint(df) if pin else df
     mask = (1 << _POSITION_BITS) - 1
     tagged = pinned.select(
         "*",

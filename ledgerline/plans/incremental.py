@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.versions import latest_versions, version_history
 from ledgerline.plans import mrr as mrr_plans
+from ledgerline.session import reliable_checkpoint
 from ledgerline.sources.warehouse import Warehouse
 
 
@@ -76,7 +77,7 @@ class IncrementalLoad:
 
 
 def _pinned(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def upsert_into(warehouse: Warehouse, layer: str, table: str, key: str, new_rows: DataFrame) -> int:

@@ -8,7 +8,9 @@ casts) for command-line use and tests.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -50,3 +52,30 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return spark.sparkContext.getCheckpointDir()
     except Exception:
         return None
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder, ``spark.checkpoint.dir``.
+
+    In local mode, where every path is local anyway, a private temporary
+    folder is set when none is configured; on a cluster the setting is
+    required, since a machine-local folder would not survive an executor.
+    """
+    base = checkpoint_dir(spark)
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a shared folder")
+    base = tempfile.mkdtemp(prefix="ledgerline-")
+    spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The stored copy survives the loss of any executor, and its partitions and
+    row order stay fixed for every later pass over it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

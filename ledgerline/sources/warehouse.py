@@ -10,34 +10,16 @@ so stored rows never depend on one session's catalog.
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_dir
+from ledgerline.session import shared_dir
 
 LAYERS = ("raw", "staging", "mart")
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, ``spark.checkpoint.dir``.
-
-    In local mode, where every path is local anyway, a private temporary
-    folder is set when none is configured; on a cluster the setting is
-    required, since a machine-local folder would not survive an executor.
-    """
-    base = checkpoint_dir(spark)
-    if base:
-        return base
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("spark.checkpoint.dir must name a shared folder")
-    base = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.sparkContext.setCheckpointDir(base)
-    return base
-
-
 def default_root(spark: SparkSession, name: str) -> str:
     """A warehouse root named ``name`` under the shared folder."""
     return os.path.join(shared_dir(spark), "ledgerline", name)
