@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -602,17 +603,31 @@ def expansion_propensity(spark: SparkSession, folder: str, horizon: int = 3, as_
     return models.expansion_propensity(then, labels, now, active)
 
 
-def mrr_forecast(spark: SparkSession, folder: str, horizon: int = 6, as_of: AsOf = None) -> DataFrame:
-    """Linear-trend forecast of total and per-industry ending MRR for the next ``horizon`` months."""
+def mrr_forecast(
+    spark: SparkSession,
+    folder: str,
+    horizon: int = 6,
+    as_of: AsOf = None,
+    dimensions: tuple[str, ...] = ("industry",),
+) -> DataFrame:
+    """Linear-trend forecast of total and per-segment ending MRR for the next ``horizon`` months.
+
+    Segments are the account attributes in ``dimensions`` (any of industry,
+    country, referral_source); each adds one segmented mart to the plan.
+    """
     subs = _subs(spark, folder)
     day = _as_of(subs, as_of)
     upto = month_start(date_literal(day))
     total = mrr_plans.mrr_over_time(subs, day).where(F.col("month") <= upto)
-    total_fc = models.mrr_forecast(total, horizon).select(
-        F.lit("total").alias("segment_type"), F.lit(None).cast("string").alias("segment"), "*"
-    )
-    seg = mrr_plans.mrr_by_segment(subs, read_table(spark, folder, "accounts"), "industry", day).where(
-        F.col("month") <= upto
-    )
-    seg_fc = models.mrr_forecast(seg, horizon, keys=["segment"]).select(F.lit("industry").alias("segment_type"), "*")
-    return total_fc.unionByName(seg_fc)
+    parts = [
+        models.mrr_forecast(total, horizon).select(
+            F.lit("total").alias("segment_type"), F.lit(None).cast("string").alias("segment"), "*"
+        )
+    ]
+    accounts = read_table(spark, folder, "accounts")
+    for dimension in dimensions:
+        seg = mrr_plans.mrr_by_segment(subs, accounts, dimension, day).where(F.col("month") <= upto)
+        parts.append(
+            models.mrr_forecast(seg, horizon, keys=["segment"]).select(F.lit(dimension).alias("segment_type"), "*")
+        )
+    return reduce(DataFrame.unionByName, parts)

@@ -107,9 +107,13 @@ def test_forecast_extends_a_straight_line(spark):
 
 
 def test_forecast_job_covers_total_and_segments(spark, small):
-    out = jobs.mrr_forecast(spark, small, horizon=4)
+    out = jobs.mrr_forecast(spark, small, horizon=4, dimensions=("industry", "country"))
     totals = out.where(F.col("segment_type") == "total").count()
     assert totals == 4
+    kinds = {r.segment_type for r in out.select("segment_type").distinct().collect()}
+    assert kinds == {"total", "industry", "country"}
+    per_segment = out.groupBy("segment_type", "segment").count().where(F.col("count") != 4).count()
+    assert per_segment == 0
     assert out.where(F.col("forecast_mrr") < 0).count() == 0
 
 
