@@ -589,13 +589,7 @@ def expansion_propensity(spark: SparkSession, folder: str, horizon: int = 3, as_
     accounts = read_table(spark, folder, "accounts")
     usage_rows = _usage(spark, folder)
     tickets = _tickets(spark, folder)
-    then = models.account_features(
-        accounts,
-        subs.where(F.col("start_date") <= cutoff_day),
-        usage_rows.where(F.col("usage_date") <= cutoff_day),
-        tickets.where(F.col("submitted_at") < F.date_add(cutoff_day, 1)),
-        cutoff_day,
-    )
+    then = models.features_known_at(accounts, subs, usage_rows, tickets, cutoff_day)
     acct_months = mrr_plans.account_mrr(staging.subscription_months(staging.subscription_periods(subs), day))
     labels = models.expansion_labels(acct_months, cutoff_month, horizon)
     active = acct_months.where((F.col("month") == month_start(day)) & (F.col("mrr") > 0)).select("account_id")

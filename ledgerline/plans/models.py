@@ -251,6 +251,26 @@ def account_usage_segments(features: DataFrame, k: int = 5, seed: int = 7) -> Da
 # --- expansion propensity -------------------------------------------------
 
 
+def features_known_at(
+    accounts: DataFrame, subscriptions: DataFrame, usage: DataFrame, tickets: DataFrame, cutoff_day: Column
+) -> DataFrame:
+    """Account features as they could be computed on ``cutoff_day``.
+
+    Subscriptions starting later, usage after the day and tickets opened after
+    it are left out, and end dates after the day count as not yet set.
+    """
+    known_subs = subscriptions.where(F.col("start_date") <= cutoff_day).withColumn(
+        "end_date", F.when(F.col("end_date") <= cutoff_day, F.col("end_date"))
+    )
+    return account_features(
+        accounts,
+        known_subs,
+        usage.where(F.col("usage_date") <= cutoff_day),
+        tickets.where(F.col("submitted_at") < F.date_add(cutoff_day, 1)),
+        cutoff_day,
+    )
+
+
 def expansion_labels(account_months: DataFrame, cutoff: Column, horizon: int = 3) -> DataFrame:
     """Accounts paying at the cutoff month, labelled 1 when MRR rises within ``horizon`` months."""
     acct = account_months.where(F.col("account_id").isNotNull()).select(

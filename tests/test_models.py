@@ -134,3 +134,56 @@ def test_feature_table_counts_match_sql(spark, medium):
     assert got == want
     numeric = [c for c in models.NUMERIC]
     assert features.where(" OR ".join(f"{c} IS NULL" for c in numeric)).count() == 0
+
+
+def test_expansion_model_ranks_held_out_accounts(spark, medium):
+    """Trained without the id-based holdout, the model ranks held-out accounts well."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from ledgerline.functions.dates import date_literal, month_start
+    from ledgerline.plans import mrr as mrr_plans
+    from ledgerline.plans import staging
+
+    def table(name):
+        return spark.read.parquet(os.path.join(medium, f"{name}.parquet"))
+
+    subs = table("subscriptions")
+    day = date_literal("2027-01-01")
+    cutoff = F.add_months(day, -3)
+    then = models.features_known_at(table("accounts"), subs, table("feature_usage"), table("support_tickets"), cutoff)
+    account_months = mrr_plans.account_mrr(staging.subscription_months(staging.subscription_periods(subs), day))
+    data = then.join(models.expansion_labels(account_months, month_start(cutoff), 3), "account_id")
+    held = models.is_holdout(F.col("account_id"))
+    model = models.churn_pipeline().fit(data.where(~held))
+    test = models.assemble(model, data.where(held))
+    scored = test.select(models.probability(model, test).alias("rawPrediction"), "label")
+    assert BinaryClassificationEvaluator().evaluate(scored) >= 0.7
+
+
+def test_features_known_at_hide_later_facts(spark):
+    # Made-up account with one subscription that ends and one that starts after the cutoff.
+    accounts = spark.createDataFrame(
+        [("A-1", "n", "tech", "DE", dt.date(2024, 1, 1), "ads", "pro", 1, False, False)],
+        "account_id string, account_name string, industry string, country string, signup_date date, "
+        "referral_source string, plan_tier string, seats int, is_trial boolean, churn_flag boolean",
+    )
+    subs = spark.createDataFrame(
+        [
+            ("S-1", "A-1", dt.date(2024, 1, 1), dt.date(2024, 9, 1), 10.0, False, False),
+            ("S-2", "A-1", dt.date(2024, 8, 1), None, 20.0, True, False),
+        ],
+        "subscription_id string, account_id string, start_date date, end_date date, mrr_amount double, "
+        "upgrade_flag boolean, downgrade_flag boolean",
+    )
+    usage = spark.createDataFrame(
+        [("S-1", dt.date(2024, 5, 1), "chat", 3, 0), ("S-1", dt.date(2024, 7, 1), "chat", 4, 1)],
+        "subscription_id string, usage_date date, feature_name string, usage_count int, error_count int",
+    )
+    tickets = spark.createDataFrame(
+        [("A-1", dt.datetime(2024, 5, 31, 23), None, None, False, 3), ("A-1", dt.datetime(2024, 6, 2), None, None, True, 4)],
+        "account_id string, submitted_at timestamp_ntz, closed_at timestamp_ntz, resolution_time_hours double, "
+        "escalation_flag boolean, satisfaction_score int",
+    )
+    (row,) = models.features_known_at(accounts, subs, usage, tickets, F.lit(dt.date(2024, 6, 1))).collect()
+    assert (row.subscriptions, row.ended_subscriptions, row.open_subscriptions) == (1.0, 0.0, 1.0)
+    assert (row.usage_rows, row.usage_count, row.tickets) == (1.0, 3.0, 1.0)
