@@ -27,10 +27,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    (copy,) = spare_names(docs, "copy_id")
+    """Keep the document with the smallest id of each class of near copies, and one of repeated rows.
+
+    Documents without an id stay, but for rows that repeat their text.
+    """
+    copy, text_hash = spare_names(docs, "copy_id", "text_hash")
     classes = near_duplicate_classes(docs).where("doc_id <> class_id").select(F.col("doc_id").alias(copy)).distinct()
-    return docs.join(classes, F.col("doc_id") == F.col(copy), "left_anti").dropDuplicates(["doc_id"])
+    firsts = docs.join(classes, F.col("doc_id") == F.col(copy), "left_anti").withColumn(text_hash, F.md5("text"))
+    return firsts.dropDuplicates(["doc_id", text_hash]).drop(text_hash)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
