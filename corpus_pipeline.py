@@ -23,7 +23,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Drop documents that fail the quality rules."""
     # the document's own columns travel in a struct, out of the way of the rules' columns
     plain = docs.select(F.struct(*docs.columns).alias("document"), "text")
-    return quality_facts(plain).where("kept").select("document.*")
+    # a plain filter would be pushed below the rules and compute them once for each use in the verdict
+    return quality_facts(plain).select(F.inline(F.when(F.col("kept"), F.array("document"))))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
