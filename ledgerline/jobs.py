@@ -359,7 +359,7 @@ def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_surrogate_ids(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
-    return keys.with_dense_ids(_usage(spark, folder), start)
+    return keys.with_dense_ids(_usage(spark, folder), start, pin=False)
 
 
 # --- stored mart ----------------------------------------------------------
@@ -593,7 +593,7 @@ def expansion_propensity(spark: SparkSession, folder: str, horizon: int = 3, as_
     acct_months = mrr_plans.account_mrr(staging.subscription_months(staging.subscription_periods(subs), day))
     labels = models.expansion_labels(acct_months, cutoff_month, horizon)
     active = acct_months.where((F.col("month") == month_start(day)) & (F.col("mrr") > 0)).select("account_id")
-    now = models.account_features(accounts, subs, usage_rows, tickets, day)
+    now = models.features_known_at(accounts, subs, usage_rows, tickets, day)
     return models.expansion_propensity(then, labels, now, active)
 
 
@@ -612,7 +612,7 @@ def mrr_forecast(
     subs = _subs(spark, folder)
     day = _as_of(subs, as_of)
     upto = month_start(date_literal(day))
-    total = mrr_plans.mrr_over_time(subs, day).where(F.col("month") <= upto)
+    total = mrr_plans.mrr_over_time(subs, day).where(F.col("month") < upto)
     parts = [
         models.mrr_forecast(total, horizon).select(
             F.lit("total").alias("segment_type"), F.lit(None).cast("string").alias("segment"), "*"
@@ -620,7 +620,7 @@ def mrr_forecast(
     ]
     accounts = read_table(spark, folder, "accounts")
     for dimension in dimensions:
-        seg = mrr_plans.mrr_by_segment(subs, accounts, dimension, day).where(F.col("month") <= upto)
+        seg = mrr_plans.mrr_by_segment(subs, accounts, dimension, day).where(F.col("month") < upto)
         parts.append(
             models.mrr_forecast(seg, horizon, keys=["segment"]).select(F.lit(dimension).alias("segment_type"), "*")
         )

@@ -7,24 +7,20 @@ the new mark. A run stopped before committing is simply run again: it finds
 the same mark and overwrites the same slice, so no row is lost or stored
 twice; a repeated run after committing finds nothing new.
 
-Upserts and history replace a stored table with a version computed from it
-and the new rows. The merged result is checkpointed to the session's
-checkpoint folder first, so the replacement never reads the files it
-overwrites.
+Marks are versioned like tables, so a stop while one is written leaves the last
+good one. Upserts and history replace a stored table with a version computed
+from it and the new rows; the former version stays until the new one is whole.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.versions import latest_versions, version_history
 from ledgerline.plans import mrr as mrr_plans
-from ledgerline.session import reliable_checkpoint
 from ledgerline.sources.warehouse import Warehouse
 
 
@@ -37,20 +33,17 @@ class IncrementalLoad:
         self.table_name = table
         self.stamp = stamp
         self.location = warehouse.location(layer, table)
-        self.mark_location = os.path.join(warehouse.root, "_marks", f"{layer}.{table}")
+        self.mark_name = f"{layer}.{table}"
 
     def loaded_through(self) -> dt.datetime | None:
         """The committed high-water mark (the latest arrival time loaded)."""
-        try:
-            row = self.warehouse.spark.read.parquet(self.mark_location).first()
-        except AnalysisException:
+        if not self.warehouse.exists("_marks", self.mark_name):
             return None
-        return row.loaded_through if row else None
+        return self.warehouse.read("_marks", self.mark_name).first().loaded_through
 
     def _commit(self, mark: dt.datetime) -> None:
-        self.warehouse.spark.createDataFrame([(mark,)], "loaded_through timestamp_ntz").write.mode(
-            "overwrite"
-        ).parquet(self.mark_location)
+        row = self.warehouse.spark.createDataFrame([(mark,)], "loaded_through timestamp_ntz")
+        self.warehouse.publish(row, "_marks", self.mark_name)
 
     def run(self, source: DataFrame, upto: dt.datetime | None = None) -> int:
         """Load rows arriving after the mark and at most ``upto`` (all, if None)."""
@@ -76,17 +69,13 @@ class IncrementalLoad:
         return self.warehouse.spark.read.parquet(self.location).drop("increment")
 
 
-def _pinned(df: DataFrame) -> DataFrame:
-    return reliable_checkpoint(df)
-
-
 def upsert_into(warehouse: Warehouse, layer: str, table: str, key: str, new_rows: DataFrame) -> int:
     """Merge ``new_rows`` into a stored table, keeping the latest version per key."""
     if warehouse.exists(layer, table):
         rows = warehouse.read(layer, table).unionByName(new_rows.select(*warehouse.read(layer, table).columns))
     else:
         rows = new_rows
-    return warehouse.overwrite(_pinned(latest_versions(rows, key)), layer, table)
+    return warehouse.overwrite(latest_versions(rows, key), layer, table)
 
 
 def append_to_history(warehouse: Warehouse, layer: str, table: str, key: str, new_rows: DataFrame) -> int:
@@ -97,7 +86,7 @@ def append_to_history(warehouse: Warehouse, layer: str, table: str, key: str, ne
         rows = versions.unionByName(new_rows.select(*versions.columns))
     else:
         rows = new_rows
-    return warehouse.overwrite(_pinned(version_history(rows, key)), layer, table)
+    return warehouse.overwrite(version_history(rows, key), layer, table)
 
 
 def refresh_mart(warehouse: Warehouse, as_of: dt.date | str | Column | None = None) -> DataFrame:

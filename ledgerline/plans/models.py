@@ -15,7 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import date_literal, month_start
@@ -298,20 +298,17 @@ def expansion_propensity(
 # --- MRR forecast ---------------------------------------------------------
 
 
-def mrr_forecast(history: DataFrame, horizon: int = 6, window_months: int = 12, keys: list[str] | None = None) -> DataFrame:
+def mrr_forecast(history: DataFrame, horizon: int = 6, keys: list[str] | None = None) -> DataFrame:
     """Linear-trend forecast of ending MRR per group for the next ``horizon`` months.
 
-    The trend is a least-squares line over each group's last ``window_months``
-    months (``regr_slope``/``regr_intercept`` aggregates), so every group is one
+    The trend is a least-squares line over each group's whole history
+    (``regr_slope``/``regr_intercept`` aggregates), so every group is one
     small aggregation; the forecast months come from ``sequence``.
     """
     keys = keys or []
     idx = (F.year("month") * 12 + F.month("month")).cast("double")
-    w = Window.partitionBy(*keys).orderBy(F.col("month").desc())
-    recent = history.select(*keys, "month", F.col("ending_mrr").cast("double").alias("y"), idx.alias("x")).withColumn(
-        "_recent", F.row_number().over(w)
-    ).where(F.col("_recent") <= window_months)
-    fit = recent.groupBy(*keys).agg(
+    points = history.select(*keys, "month", F.col("ending_mrr").cast("double").alias("y"), idx.alias("x"))
+    fit = points.groupBy(*keys).agg(
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
         F.max("month").alias("last_month"),

@@ -108,7 +108,11 @@ def monthly_movements(sm: DataFrame, keys: list[str] | None = None) -> DataFrame
     count only when both amounts are above 0; contraction is positive.
     """
     keys = keys or []
-    deltas = with_previous_mrr(account_month_parts(sm, keys), keys)
+    return movements_of_accounts(with_previous_mrr(account_month_parts(sm, keys), keys), keys)
+
+
+def movements_of_accounts(deltas: DataFrame, keys: list[str]) -> DataFrame:
+    """``monthly_movements`` from the accounts' months with their previous MRR."""
     both_positive = (F.col("prev_mrr") > 0) & (F.col("mrr") > 0)
     return deltas.groupBy(*keys, "month").agg(
         _money(F.sum("mrr")).alias("ending_mrr"),
@@ -145,8 +149,11 @@ def churn_rate_column() -> F.Column:
 
 def mart_from_subscription_months(sm: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """The nine-column mart, optionally computed separately per ``keys`` group."""
-    keys = keys or []
-    with_start = with_starting_mrr(monthly_movements(sm, keys), keys)
+    return mart_from_movements(monthly_movements(sm, keys), keys or [])
+
+
+def mart_from_movements(movements: DataFrame, keys: list[str]) -> DataFrame:
+    with_start = with_starting_mrr(movements, keys)
     return with_start.select(
         *keys,
         "month",
@@ -209,18 +216,15 @@ def mrr_by_segment(
     """The MRR mart computed separately within each account segment.
 
     The segment is the account attribute ``dimension`` (trimmed, lower-cased;
-    NULL for unknown accounts and NULL or blank values). Accounts are joined
-    to subscription periods before the monthly expansion, so the join moves
-    unexpanded rows; adaptive execution broadcasts the account side when it
-    is small and splits a skewed account otherwise. The calendar cap stays
-    global, computed from all subscriptions.
+    NULL for unknown accounts and NULL or blank values). Subscriptions are
+    summed up to accounts and months first, so the join with accounts has one
+    row per account and month at most, however many subscriptions one account
+    holds. The calendar cap stays global, computed from all subscriptions.
     """
     if dimension not in SEGMENT_DIMENSIONS:
         raise ValueError(f"dimension must be one of {SEGMENT_DIMENSIONS}, got {dimension!r}")
     periods = subscription_periods(subscriptions)
     cap = calendar_cap(periods, as_of)
     segments = accounts.select("account_id", canonical_label(dimension).alias("segment"))
-    tagged = periods.join(segments, "account_id", "left")
-    sm = subscription_months(tagged.select(*periods.columns, "segment"), as_of, cap=cap, keep=["segment"])
-    mart = mart_from_subscription_months(sm, ["segment"])
-    return mart
+    months = with_previous_mrr(account_month_parts(subscription_months(periods, as_of, cap=cap)))
+    return mart_from_movements(movements_of_accounts(months.join(segments, "account_id", "left"), ["segment"]), ["segment"])

@@ -35,11 +35,8 @@ from ledgerline.sources.warehouse import Warehouse
 
 RAW_NAMES = {name: f"raw_{name}" for name in RAW_TABLES}
 
-# Tables whose free text may hold line breaks. Their CSV files are parsed
-# whole (one task per file); every other table is parsed line by line, so a
-# large file splits across tasks. A quoted line break in a table read line by
-# line fails the load rather than splitting a row.
-MULTI_LINE_TABLES = ("churn_events",)
+# Any text may hold a quoted line break, so files are parsed whole, one task for
+# each; a large delivery is spread over tasks by coming in many files.
 
 
 def _missing_inputs(inputs: dict[str, str]) -> list[str]:
@@ -73,7 +70,6 @@ def stage_inputs(
     fmt: str = "csv",
     na_tokens: tuple[str, ...] = NA_TOKENS,
     tables: tuple[str, ...] | None = None,
-    multi_line_tables: tuple[str, ...] = MULTI_LINE_TABLES,
 ) -> dict[str, tuple[str, int]]:
     """Validate and stage deliveries under ``run``; returns table -> (staged location, rows).
 
@@ -87,7 +83,7 @@ def stage_inputs(
     staged = {}
     for name in names:
         schema, _ = RAW_TABLES[name]
-        typed = read_delivery(spark, inputs[name], schema, fmt, na_tokens, multi_line=name in multi_line_tables)
+        typed = read_delivery(spark, inputs[name], schema, fmt, na_tokens)
         staged[name] = warehouse.stage(typed, run, name)
     for name in names:
         _, key = RAW_TABLES[name]
@@ -121,7 +117,6 @@ def load_raw_layer(
     fmt: str = "csv",
     na_tokens: tuple[str, ...] = NA_TOKENS,
     load_time: dt.datetime | None = None,
-    multi_line_tables: tuple[str, ...] = MULTI_LINE_TABLES,
 ) -> DataFrame:
     """Empty the five raw tables and load the deliveries; rows loaded per table.
 
@@ -131,7 +126,7 @@ def load_raw_layer(
     warehouse.create_layers()
     run = new_run()
     try:
-        staged = stage_inputs(warehouse, inputs, run, fmt, na_tokens, multi_line_tables=multi_line_tables)
+        staged = stage_inputs(warehouse, inputs, run, fmt, na_tokens)
         counts = []
         for name, (location, rows) in staged.items():
             df = _stamped(spark.read.parquet(location), load_time)
@@ -152,7 +147,6 @@ def append_load(
     fmt: str = "csv",
     na_tokens: tuple[str, ...] = NA_TOKENS,
     load_time: dt.datetime | None = None,
-    multi_line_tables: tuple[str, ...] = MULTI_LINE_TABLES,
 ) -> int:
     """Append one delivery to a stored raw table; returns rows appended.
 
@@ -163,7 +157,7 @@ def append_load(
     run = new_run()
     try:
         staged = stage_inputs(
-            warehouse, {table: path}, run, fmt, na_tokens, tables=(table,), multi_line_tables=multi_line_tables
+            warehouse, {table: path}, run, fmt, na_tokens, tables=(table,)
         )
         location, _ = staged[table]
         stored = warehouse.read("raw", RAW_NAMES[table]) if warehouse.exists("raw", RAW_NAMES[table]) else None
@@ -209,13 +203,12 @@ def full_refresh(
     fmt: str = "csv",
     na_tokens: tuple[str, ...] = NA_TOKENS,
     load_time: dt.datetime | None = None,
-    multi_line_tables: tuple[str, ...] = MULTI_LINE_TABLES,
 ) -> DataFrame:
     """Create the layers, reload the raw tables, rebuild the models; return the stored mart."""
     missing = _missing_inputs(inputs)
     if missing:
         raise ValueError(f"no input given for {missing}")
-    load_raw_layer(spark, inputs, warehouse, fmt, na_tokens, load_time, multi_line_tables)
+    load_raw_layer(spark, inputs, warehouse, fmt, na_tokens, load_time)
     build_models(spark, warehouse, as_of)
     return warehouse.table("mart", "mart_mrr_over_time")
 

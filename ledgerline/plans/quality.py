@@ -86,7 +86,7 @@ def _reference_counts(name: str, child: DataFrame, ref: str, keys: DataFrame, ke
     orphan = F.col("value").isNotNull() & F.col("_exact").isNull()
     return tagged.agg(
         F.lit(name).alias("reference"),
-        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_refs"),
         F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_refs"),
         F.coalesce(F.sum(F.when(orphan & (F.col("_matches") == 1), F.col("n"))), F.lit(0))

@@ -65,6 +65,10 @@ def _to_null(col: Column, na_tokens: tuple[str, ...]) -> Column:
     return F.when(col.isNull() | col.isin(*na_tokens), F.lit(None)).otherwise(col)
 
 
+def _reject(col: Column, kind: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"not a {kind}: "), col))
+
+
 def _convert(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return col
@@ -72,7 +76,13 @@ def _convert(col: Column, dtype: T.DataType) -> Column:
         # Text such as "4.0" or "4.5" is a number: round half up, then narrow.
         return F.round(col.cast(T.DecimalType(38, 10)), 0).cast(dtype)
     if isinstance(dtype, T.BooleanType):
-        return F.trim(col).cast(dtype)
+        # a cast would also take "yes" or "1"
+        word = F.lower(F.trim(col))
+        return F.when(word.isin("true", "false") | col.isNull(), word == "true").otherwise(_reject(col, "boolean"))
+    if isinstance(dtype, T.DateType):
+        # a cast would also take a bare year, or a date with anything behind it
+        day = F.trim(col)
+        return F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$") | col.isNull(), day.cast(dtype)).otherwise(_reject(col, "date"))
     return col.cast(dtype)
 
 

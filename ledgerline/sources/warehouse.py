@@ -5,19 +5,26 @@ object store), ``<root>/<layer>/<table>``, and are registered in the
 session catalog as ``<layer>.<table>`` so that ad-hoc SQL can use them. The
 catalog is re-registered from the paths when a new session opens a table,
 so stored rows never depend on one session's catalog.
+
+A table is replaced in one step. Each replacement is written to a version folder
+of its own, and the last version whose write has ended (which Spark marks with a
+``_SUCCESS`` file) is the table. A stopped write therefore leaves the former
+content in place, and readers never see half of a new one. Superseded versions
+stay, for readers that have them open, until the owner of the warehouse removes
+them.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import shared_dir
 
 LAYERS = ("raw", "staging", "mart")
+VERSION = "version-"
 
 
 def default_root(spark: SparkSession, name: str) -> str:
@@ -49,40 +56,61 @@ class Warehouse:
         self.create_layers()
         name = f"{layer}.{table}"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.location(layer, table)}'")
+        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.current(layer, table)}'")
         return name
 
+    def _versions(self, location: str) -> dict[int, bool]:
+        """Numbers of the version folders under ``location``, and whether each is complete."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path
+        files = path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        if not files.exists(path(location)):
+            return {}
+        names = [f.getPath().getName() for f in files.listStatus(path(location))]
+        return {
+            int(n.removeprefix(VERSION)): files.exists(path(f"{location}/{n}/_SUCCESS"))
+            for n in names
+            if n.startswith(VERSION)
+        }
+
+    def current(self, layer: str, table: str) -> str | None:
+        """Folder of the table's last complete version, if it has any."""
+        location = self.location(layer, table)
+        complete = [n for n, done in self._versions(location).items() if done]
+        return f"{location}/{VERSION}{max(complete)}" if complete else None
+
+    def _next(self, layer: str, table: str) -> str:
+        location = self.location(layer, table)
+        return f"{location}/{VERSION}{max(self._versions(location), default=0) + 1}"
+
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.location(layer, table)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self.current(layer, table) is not None
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(layer, table))
+        found = self.current(layer, table)
+        if found is None:
+            raise FileNotFoundError(f"{self.location(layer, table)} holds no complete version")
+        return self.spark.read.parquet(found)
 
     def table(self, layer: str, table: str) -> DataFrame:
         """The stored table through the catalog, registering it first."""
         return self.spark.table(self.register(layer, table))
 
-    def _write(self, df: DataFrame, layer: str, table: str, mode: str, register: bool = True) -> int:
+    def _write(self, df: DataFrame, location: str, mode: str) -> int:
         """Write and return the rows written, counted by the write itself (no second pass)."""
-        observation = Observation(f"{layer}.{table}")
+        observation = Observation(location)
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode(mode).parquet(self.location(layer, table))
-        if register:
-            self.register(layer, table)
+        observed.write.mode(mode).parquet(location)
         return int(observation.get["rows"])
 
     def overwrite_slice(self, df: DataFrame, layer: str, table: str, slice_name: str) -> int:
         """Replace one slice (a partition folder such as ``increment=N``) of a table."""
-        return self._write(df, layer, f"{table}/{slice_name}", "overwrite", register=False)
+        return self._write(df, self.location(layer, f"{table}/{slice_name}"), "overwrite")
 
     def stage(self, df: DataFrame, run: str, name: str) -> tuple[str, int]:
         """Write a run's private, unregistered copy; returns (location, rows)."""
-        rows = self._write(df, "_incoming", f"{run}/{name}", "overwrite", register=False)
-        return self.location("_incoming", f"{run}/{name}"), rows
+        location = self.location("_incoming", f"{run}/{name}")
+        return location, self._write(df, location, "overwrite")
 
     def discard_stage(self, run: str) -> None:
         """Delete the private staging folder of ``run``, which that load run created itself."""
@@ -90,9 +118,15 @@ class Warehouse:
         path = jvm.org.apache.hadoop.fs.Path(self.location("_incoming", run))
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
+    def publish(self, df: DataFrame, layer: str, table: str) -> int:
+        """Store the next version of a table, without a catalog entry; returns the rows written."""
+        return self._write(df, self._next(layer, table), "errorifexists")
+
     def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a table's content; returns the rows written (counted during the write)."""
-        return self._write(df, layer, table, "overwrite")
+        rows = self.publish(df, layer, table)
+        self.register(layer, table)
+        return rows
 
     def materialize(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Replace a table with a query result; later steps scan the stored table."""
@@ -101,4 +135,6 @@ class Warehouse:
 
     def append(self, df: DataFrame, layer: str, table: str) -> int:
         """Append to a table, keeping stored rows; returns the rows written."""
-        return self._write(df, layer, table, "append")
+        rows = self._write(df, self.current(layer, table) or self._next(layer, table), "append")
+        self.register(layer, table)
+        return rows

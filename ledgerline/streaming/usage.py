@@ -128,24 +128,19 @@ def start_daily_usage(
 
 
 def start_dedup(
-    stream: DataFrame, path: str, progress: str, delay: str = "1 day", trigger: dict | None = None
+    stream: DataFrame, path: str, progress: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each distinct usage row once to a file sink.
 
-    Exact repeats share their arrival time, and the stream arrives in
-    arrival-time order, so a watermark on ``ingested_at`` lets Spark forget
-    rows once no repeat of them can still come: the de-duplication state holds
-    only the rows of the last ``delay`` of arrivals instead of all history.
+    Rows may come in any order and however late, so the state keeps a key for
+    every distinct row. A watermark would bound it, but drop rows that arrive
+    behind it. The state lives in the checkpoint folder, not in memory alone, if
+    the session uses the RocksDB state store.
     """
     trigger = trigger or {"availableNow": True}
-    # Watermarks need a zoned timestamp; the arrival time is cast once and
-    # kept in the key, so it adds no new distinction between rows.
-    keyed = stream.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-    distinct = (
-        keyed.withWatermark("_arrival", delay).dropDuplicates(USAGE_COLUMNS + ["_arrival"]).drop("_arrival")
-    )
     return (
-        distinct.writeStream.format("parquet")
+        stream.dropDuplicates(USAGE_COLUMNS + ["ingested_at"])
+        .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", progress)
         .outputMode("append")

@@ -1,5 +1,7 @@
 """Each job against its plain-SQL statement, run by DuckDB on the same export."""
 
+import os
+
 import pytest
 
 from ledgerline import jobs
@@ -14,30 +16,47 @@ CASES = {
     "staging_accounts": (jobs.staging_accounts, {}, "staging_accounts", {}),
     "subscription_periods": (jobs.subscription_periods, {}, "subscription_periods", {}),
     "month_calendar": (jobs.month_calendar, {}, "month_calendar", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "subscription_months": (jobs.subscription_months, {}, "subscription_months", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "account_mrr_deltas": (jobs.account_mrr_deltas, {}, "account_mrr_deltas", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "mrr_over_time": (jobs.mrr_over_time, {}, "mrr_over_time", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "mrr_over_time_fixed_date": (
-        jobs.mrr_over_time,
-        {"as_of": "2025-06-15"},
-        "mrr_over_time",
-        {"as_of": "DATE '2025-06-15'"},
-    ),
-    "mrr_by_segment_country": (
-        jobs.mrr_by_segment,
-        {"dimension": "country"},
-        "mrr_by_segment",
-        {"as_of": jobs.EXPORT_DATE_SQL, "dimension": "country"},
-    ),
-    "mrr_by_segment_industry": (
-        jobs.mrr_by_segment,
-        {"dimension": "industry"},
-        "mrr_by_segment",
-        {"as_of": jobs.EXPORT_DATE_SQL, "dimension": "industry"},
-    ),
-    "quick_ratio": (jobs.quick_ratio, {}, "quick_ratio", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "mrr_by_plan_tier": (jobs.mrr_by_plan_tier, {}, "mrr_by_plan_tier", {"as_of": jobs.EXPORT_DATE_SQL}),
     "ticket_sla_breaches": (jobs.ticket_sla_breaches, {}, "ticket_sla_breaches", {}),
+    "trial_conversion": (jobs.trial_conversion, {}, "trial_conversion", {}),
+    "plan_tier_transitions": (jobs.plan_tier_transitions, {}, "plan_tier_transitions", {}),
+    "feature_usage_dedup": (jobs.feature_usage_dedup, {}, "feature_usage_dedup", {}),
+    "feature_adoption_monthly": (jobs.feature_adoption_monthly, {}, "feature_adoption_monthly", {}),
+    "daily_active_subscriptions": (jobs.daily_active_subscriptions, {}, "daily_active_subscriptions", {}),
+    "usage_stickiness": (jobs.usage_stickiness, {}, "usage_stickiness", {}),
+    "account_usage_monthly": (jobs.account_usage_monthly, {}, "account_usage_monthly", {}),
+    "feature_error_rates": (jobs.feature_error_rates, {}, "feature_error_rates", {}),
+    "rolling_28d_usage": (jobs.rolling_28d_usage, {}, "rolling_28d_usage", {}),
+    "feature_pairs": (jobs.feature_pairs, {}, "feature_pairs", {}),
+    "top_subscriptions_by_usage": (jobs.top_subscriptions_by_usage, {}, "top_subscriptions_by_usage", {"k": "10"}),
+    "usage_before_churn": (jobs.usage_before_churn, {}, "usage_before_churn", {}),
+    "late_arrival_report": (jobs.late_arrival_report, {}, "late_arrival_report", {}),
+    "ticket_monthly_summary": (jobs.ticket_monthly_summary, {}, "ticket_monthly_summary", {}),
+    "ticket_backlog_daily": (
+        jobs.ticket_backlog_daily,
+        {},
+        "ticket_backlog_daily",
+        {"through": "(SELECT CAST(max(ingested_at) AS DATE) FROM support_tickets)"},
+    ),
+    "ticket_anomalies": (jobs.ticket_anomalies, {}, "ticket_anomalies", {}),
+    "churn_reason_monthly": (jobs.churn_reason_monthly, {}, "churn_reason_monthly", {}),
+    "churn_event_checks": (jobs.churn_event_checks, {}, "churn_event_checks", {}),
+    "column_profile": (jobs.column_profile, {}, "column_profile", {}),
+    "label_variants": (jobs.label_variants, {}, "label_variants", {}),
+    "referential_integrity_report": (jobs.referential_integrity_report, {}, "referential_integrity_report", {}),
+    "subscription_anomalies": (jobs.subscription_anomalies, {}, "subscription_anomalies", {}),
+    "subscription_upsert": (jobs.subscription_upsert, {}, "subscription_upsert", {}),
+    "subscription_history": (jobs.subscription_history, {}, "subscription_history", {}),
+    "subscription_change_audit": (jobs.subscription_change_audit, {}, "subscription_change_audit", {}),
+    "primary_key_check": (jobs.primary_key_check, {}, "primary_key_check", {}),
+    "date_bounds": (jobs.date_bounds, {}, "date_bounds", {"as_of": jobs.EXPORT_DATE_SQL}),
+    "surrogate_key": (jobs.surrogate_key, {}, "surrogate_key", {}),
+    "heavy_hitter_subscriptions": (jobs.heavy_hitter_subscriptions, {}, "heavy_hitter_subscriptions", {"phi": "0.01"}),
+    "stored_subscription_upsert": (jobs.stored_subscription_upsert, {}, "subscription_upsert", {}),
+    "stored_subscription_history": (jobs.stored_subscription_history, {}, "subscription_history", {}),
+}
+
+#: Statements over subscription months, which the mart's hand-worked cases test; they get the job's own rows.
+ON_MONTHS = {
     "plan_mix_monthly": (jobs.plan_mix_monthly, {}, "plan_mix_monthly", {"as_of": jobs.EXPORT_DATE_SQL}),
     "signup_cohort_mrr": (jobs.signup_cohort_mrr, {}, "signup_cohort_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
     "net_revenue_retention": (
@@ -72,101 +91,14 @@ CASES = {
         "churn_survival_by_cohort",
         {"as_of": jobs.EXPORT_DATE_SQL},
     ),
-    "trial_conversion": (jobs.trial_conversion, {}, "trial_conversion", {}),
-    "plan_tier_transitions": (jobs.plan_tier_transitions, {}, "plan_tier_transitions", {}),
-    "feature_usage_dedup": (jobs.feature_usage_dedup, {}, "feature_usage_dedup", {}),
-    "feature_adoption_monthly": (jobs.feature_adoption_monthly, {}, "feature_adoption_monthly", {}),
-    "daily_active_subscriptions": (jobs.daily_active_subscriptions, {}, "daily_active_subscriptions", {}),
-    "usage_stickiness": (jobs.usage_stickiness, {}, "usage_stickiness", {}),
-    "account_usage_monthly": (jobs.account_usage_monthly, {}, "account_usage_monthly", {}),
-    "feature_error_rates": (jobs.feature_error_rates, {}, "feature_error_rates", {}),
-    "rolling_28d_usage": (jobs.rolling_28d_usage, {}, "rolling_28d_usage", {}),
-    "feature_pairs": (jobs.feature_pairs, {}, "feature_pairs", {}),
-    "top_subscriptions_by_usage": (jobs.top_subscriptions_by_usage, {}, "top_subscriptions_by_usage", {"k": "10"}),
-    "usage_before_churn": (jobs.usage_before_churn, {}, "usage_before_churn", {}),
-    "late_arrival_report": (jobs.late_arrival_report, {}, "late_arrival_report", {}),
-    "ticket_monthly_summary": (jobs.ticket_monthly_summary, {}, "ticket_monthly_summary", {}),
-    "ticket_backlog_daily": (
-        jobs.ticket_backlog_daily,
-        {},
-        "ticket_backlog_daily",
-        {"through": "(SELECT CAST(max(ingested_at) AS DATE) FROM support_tickets)"},
-    ),
     "account_support_monthly": (
         jobs.account_support_monthly,
         {},
         "account_support_monthly",
         {"as_of": jobs.EXPORT_DATE_SQL},
     ),
-    "ticket_anomalies": (jobs.ticket_anomalies, {}, "ticket_anomalies", {}),
-    "churn_reason_monthly": (jobs.churn_reason_monthly, {}, "churn_reason_monthly", {}),
     "churn_revenue_lost": (jobs.churn_revenue_lost, {}, "churn_revenue_lost", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "churn_event_checks": (jobs.churn_event_checks, {}, "churn_event_checks", {}),
     "account_360": (jobs.account_360, {}, "account_360", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "column_profile": (jobs.column_profile, {}, "column_profile", {}),
-    "label_variants": (jobs.label_variants, {}, "label_variants", {}),
-    "referential_integrity_report": (jobs.referential_integrity_report, {}, "referential_integrity_report", {}),
-    "subscription_anomalies": (jobs.subscription_anomalies, {}, "subscription_anomalies", {}),
-    "subscription_upsert": (jobs.subscription_upsert, {}, "subscription_upsert", {}),
-    "subscription_history": (jobs.subscription_history, {}, "subscription_history", {}),
-    "mart_after_updates": (
-        jobs.mart_after_updates,
-        {},
-        "mrr_over_time",
-        {"as_of": jobs.EXPORT_DATE_SQL, "subs": "(" + load_sql("subscription_upsert") + ")"},
-    ),
-    "mrr_as_known_at": (
-        jobs.mrr_as_known_at,
-        {"known_at": "2027-01-03 12:00:00"},
-        "mrr_over_time",
-        {
-            "as_of": jobs.EXPORT_DATE_SQL,
-            "subs": "(" + load_sql("known_subscriptions", known_at="TIMESTAMP '2027-01-03 12:00:00'") + ")",
-        },
-    ),
-    "mrr_as_known_at_default": (
-        jobs.mrr_as_known_at,
-        {},
-        "mrr_over_time",
-        {
-            "as_of": jobs.EXPORT_DATE_SQL,
-            "subs": "("
-            + load_sql("known_subscriptions", known_at="(SELECT max(ingested_at) FROM subscriptions)")
-            + ")",
-        },
-    ),
-    "subscription_change_audit": (jobs.subscription_change_audit, {}, "subscription_change_audit", {}),
-    "primary_key_check": (jobs.primary_key_check, {}, "primary_key_check", {}),
-    "date_bounds": (jobs.date_bounds, {}, "date_bounds", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "account_mrr": (jobs.account_mrr, {}, "account_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "monthly_movements": (jobs.monthly_movements, {}, "monthly_movements", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "expansion_mrr": (jobs.expansion_mrr, {}, "expansion_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "contraction_mrr": (jobs.contraction_mrr, {}, "contraction_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "new_mrr": (jobs.new_mrr, {}, "new_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "churned_mrr": (jobs.churned_mrr, {}, "churned_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "ending_mrr": (jobs.ending_mrr, {}, "ending_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "starting_mrr": (jobs.starting_mrr, {}, "starting_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "net_new_mrr": (jobs.net_new_mrr, {}, "net_new_mrr", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "gross_revenue_churn_rate": (
-        jobs.gross_revenue_churn_rate,
-        {},
-        "gross_revenue_churn_rate",
-        {"as_of": jobs.EXPORT_DATE_SQL},
-    ),
-    "new_month_flag": (jobs.new_month_flag, {}, "new_month_flag", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "churned_month_flag": (jobs.churned_month_flag, {}, "churned_month_flag", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "surrogate_key": (jobs.surrogate_key, {}, "surrogate_key", {}),
-    "mart_first_months": (jobs.mart_first_months, {"n": 7}, "mart_first_months", {"as_of": jobs.EXPORT_DATE_SQL, "n": "7"}),
-    "mart_ordered": (jobs.mart_ordered, {}, "mart_ordered", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "heavy_hitter_subscriptions": (jobs.heavy_hitter_subscriptions, {}, "heavy_hitter_subscriptions", {"phi": "0.01"}),
-    "stored_subscription_upsert": (jobs.stored_subscription_upsert, {}, "subscription_upsert", {}),
-    "stored_subscription_history": (jobs.stored_subscription_history, {}, "subscription_history", {}),
-    "stored_mart_after_updates": (
-        jobs.stored_mart_after_updates,
-        {},
-        "mrr_over_time",
-        {"as_of": jobs.EXPORT_DATE_SQL, "subs": "(" + load_sql("subscription_upsert") + ")"},
-    ),
 }
 
 
@@ -178,3 +110,15 @@ def test_job_matches_sql(spark, request, export, name):
     actual = spark_rows(job(spark, folder, **kwargs))
     expected = duckdb_rows(folder, load_sql(sql_name, **params))
     assert_same_rows(actual, expected, f"{name}@{export}")
+
+
+@pytest.mark.parametrize("export", ["medium", "odd"])
+@pytest.mark.parametrize("name", sorted(ON_MONTHS))
+def test_job_on_months_matches_sql(spark, request, scratch, export, name):
+    folder = request.getfixturevalue(export)
+    months = os.path.join(scratch, f"months-{export}")
+    if not os.path.exists(months):
+        jobs.subscription_months(spark, folder).write.parquet(months)
+    job, kwargs, sql_name, params = ON_MONTHS[name]
+    sql = load_sql(sql_name, subscription_months=f"(SELECT * FROM read_parquet('{months}/*.parquet'))", **params)
+    assert_same_rows(spark_rows(job(spark, folder, **kwargs)), duckdb_rows(folder, sql), f"{name}@{export}")

@@ -224,18 +224,21 @@ def test_loads_leave_no_staged_copies(spark, tmp):
     assert not os.path.exists(incoming) or os.listdir(incoming) == []
 
 
-def test_line_breaks_only_where_declared(spark, tmp):
-    # Made-up account whose quoted name holds a line break.
+def test_quoted_line_breaks_stay_inside_any_record(spark, tmp):
+    # Made-up account whose quoted name holds a line break and a comma.
     inputs = deliveries(tmp, GOOD_SUBS, GOOD_USAGE)
-    inputs["accounts"] = write(tmp, "accounts_nl.csv", 'account_id,account_name\nA-1,"One\nLine"\nA-2,Two\n')
+    inputs["accounts"] = write(tmp, "accounts_nl.csv", 'account_id,account_name\nA-1,"One\nLine,two"\nA-2,Two\n')
     warehouse = Warehouse(spark, os.path.join(tmp, "wh"))
-    with pytest.raises(Exception):
-        pipeline.load_raw_layer(spark, inputs, warehouse, load_time=LOAD_TIME)
-    pipeline.load_raw_layer(
-        spark, inputs, warehouse, load_time=LOAD_TIME, multi_line_tables=("accounts", "churn_events")
-    )
+    pipeline.load_raw_layer(spark, inputs, warehouse, load_time=LOAD_TIME)
     names = sorted(r.account_name for r in warehouse.read("raw", "raw_accounts").collect())
-    assert names == ["One\nLine", "Two"]
+    assert names == ["One\nLine,two", "Two"]
+
+
+@pytest.mark.parametrize("column, value", [("signup_date", "2024"), ("signup_date", "2024-02-03 junk"), ("is_trial", "yes"), ("is_trial", "1")])
+def test_values_that_do_not_convert_fail(spark, tmp, column, value):
+    # Made-up values that a plain cast would take.
+    with pytest.raises(Exception):
+        read_delivery(spark, write(tmp, "bad.csv", f"account_id,{column}\nA-1,{value}\n"), ACCOUNTS).collect()
 
 
 def test_line_by_line_files_split_across_tasks(spark, tmp):

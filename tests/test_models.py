@@ -99,7 +99,7 @@ def test_forecast_extends_a_straight_line(spark):
     )
     out = {
         (r.segment, r.month): r.forecast_mrr
-        for r in models.mrr_forecast(history, horizon=3, window_months=12, keys=["segment"]).collect()
+        for r in models.mrr_forecast(history, horizon=3, keys=["segment"]).collect()
     }
     assert out[("a", dt.date(2026, 7, 1))] == pytest.approx(1000.0 + 10.0 * 18)
     assert out[("b", dt.date(2026, 9, 1))] == pytest.approx(1000.0 - 5.0 * 20)
