@@ -9,10 +9,18 @@ than silently turning into NULL.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Files whose headers are read at the same time.
+HEADERS_AT_ONCE = 16
+
 # Field values read as NULL by default: the NA tokens of the common
 # spreadsheet/data-frame CSV readers (the empty field included).
 NA_TOKENS = (
@@ -49,15 +57,33 @@ def csv_scan(spark: SparkSession, path: str | list[str], multi_line: bool = True
     commas and line breaks. ``multi_line`` files cannot be split inside a
     file; callers with single-line data may turn it off for parallel reads of
     large files. Records with fewer fields than the header fail the scan.
+
+    Spark takes the header of one file for all. Files whose headers differ are
+    therefore scanned apart and put together by column name; a column that a
+    file lacks is NULL in its rows.
     """
-    return (
+    reader = (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("inferSchema", False)
-        .csv(path)
+    )
+    rows = reader.csv(path)
+    files = [unquote(f) for f in rows.inputFiles()]
+    if len(files) < 2:
+        return rows
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda f: tuple(reader.csv(f).columns), files))
+    by_header = defaultdict(list)
+    for header, file in zip(headers, files, strict=True):
+        if header:  # an empty file has none
+            by_header[header].append(file)
+    if len(by_header) < 2:
+        return rows
+    return reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True), (reader.csv(same) for same in by_header.values())
     )
 
 

@@ -61,6 +61,21 @@ def test_missing_column_is_null_and_unknown_column_fails(spark, tmp):
         read_delivery(spark, bad, ACCOUNTS)
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_each_file_of_a_folder_binds_by_its_own_header(spark, tmp, multi_line):
+    # Made-up files: the second orders its columns differently, the third lacks one.
+    folder = tempfile.mkdtemp(dir=tmp, prefix="two parts ")
+    write(folder, "1.csv", "account_id,account_name,country\nA-1,One,DE\n")
+    write(folder, "2.csv", "account_name,country,account_id\nTwo,FR,A-2\n")
+    write(folder, "3.csv", "account_name,account_id\nThree,A-3\n")
+    rows = read_delivery(spark, folder, ACCOUNTS, multi_line=multi_line).orderBy("account_id").collect()
+    assert [(r.account_id, r.account_name, r.country) for r in rows] == [
+        ("A-1", "One", "DE"),
+        ("A-2", "Two", "FR"),
+        ("A-3", "Three", None),
+    ]
+
+
 def test_quoted_text_with_commas_quotes_and_line_breaks(spark, tmp):
     # Made-up feedback for the test.
     text = 'Too "costly", leaving\nsecond line 😀'
