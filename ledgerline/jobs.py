@@ -573,7 +573,7 @@ def churn_risk_model(spark: SparkSession, folder: str, as_of: AsOf = None, root:
 
 def account_usage_segments(spark: SparkSession, folder: str, k: int = 5, as_of: AsOf = None) -> DataFrame:
     """Accounts clustered into ``k`` usage segments (k-means on log-scaled usage and support)."""
-    return models.account_usage_segments(_features(spark, folder, as_of), k)
+    return models.account_usage_segments(reliable_checkpoint(_features(spark, folder, as_of)), k)
 
 
 def expansion_propensity(spark: SparkSession, folder: str, horizon: int = 3, as_of: AsOf = None) -> DataFrame:
@@ -589,7 +589,8 @@ def expansion_propensity(spark: SparkSession, folder: str, horizon: int = 3, as_
     accounts = read_table(spark, folder, "accounts")
     usage_rows = _usage(spark, folder)
     tickets = _tickets(spark, folder)
-    then = models.features_known_at(accounts, subs, usage_rows, tickets, cutoff_day)
+    # training reads its features many times
+    then = reliable_checkpoint(models.features_known_at(accounts, subs, usage_rows, tickets, cutoff_day))
     acct_months = mrr_plans.account_mrr(staging.subscription_months(staging.subscription_periods(subs), day))
     labels = models.expansion_labels(acct_months, cutoff_month, horizon)
     active = acct_months.where((F.col("month") == month_start(day)) & (F.col("mrr") > 0)).select("account_id")

@@ -27,6 +27,16 @@ def latest_versions(rows: DataFrame, key: str, stamp: str = "ingested_at") -> Da
     return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in rows.columns if c != key]).select(*rows.columns)
 
 
+def upserted(stored: DataFrame, new_rows: DataFrame, key: str, stamp: str = "ingested_at") -> DataFrame:
+    """``stored``, one row per key, with the latest version of each key of ``new_rows``.
+
+    Only delivered keys are compared; all other stored rows pass through as they are.
+    """
+    delivered = new_rows.select(key).distinct()
+    compared = stored.join(delivered, key, "left_semi").unionByName(new_rows)
+    return stored.join(delivered, key, "left_anti").unionByName(latest_versions(compared, key, stamp))
+
+
 def versions_known_at(rows: DataFrame, key: str, known_at: Column, stamp: str = "ingested_at") -> DataFrame:
     """Latest version per key among versions loaded at or before ``known_at``."""
     return latest_versions(rows.where(F.col(stamp) <= known_at), key, stamp)
@@ -56,8 +66,10 @@ def change_audit(
     """Per delivery and column: versions that changed it, and versions that are new.
 
     A delivery's version is compared with the same key's latest earlier
-    version (from the base or an earlier delivery); NULL equals NULL.
+    version (from the base or an earlier delivery); NULL equals NULL. Base rows
+    of other keys are left out before anything is shuffled by version.
     """
+    base = base.join(deliveries.select(key).distinct(), key, "left_semi")
     tagged = base.withColumn("_delivery", F.lit(False)).unionByName(deliveries.withColumn("_delivery", F.lit(True)))
     versions = tagged.dropDuplicates([key, stamp])
     w = Window.partitionBy(key).orderBy(stamp)

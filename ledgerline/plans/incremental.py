@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.versions import latest_versions, version_history
+from ledgerline.operators.versions import latest_versions, upserted, version_history
 from ledgerline.plans import mrr as mrr_plans
 from ledgerline.sources.warehouse import Warehouse
 
@@ -72,10 +72,11 @@ class IncrementalLoad:
 def upsert_into(warehouse: Warehouse, layer: str, table: str, key: str, new_rows: DataFrame) -> int:
     """Merge ``new_rows`` into a stored table, keeping the latest version per key."""
     if warehouse.exists(layer, table):
-        rows = warehouse.read(layer, table).unionByName(new_rows.select(*warehouse.read(layer, table).columns))
+        stored = warehouse.read(layer, table)
+        rows = upserted(stored, new_rows.select(*stored.columns), key)
     else:
-        rows = new_rows
-    return warehouse.overwrite(latest_versions(rows, key), layer, table)
+        rows = latest_versions(new_rows, key)
+    return warehouse.overwrite(rows, layer, table)
 
 
 def append_to_history(warehouse: Warehouse, layer: str, table: str, key: str, new_rows: DataFrame) -> int:

@@ -1,24 +1,20 @@
 """Applying subscription deliveries as a stream.
 
-Each micro-batch reduces its rows to the latest version per subscription and
-writes them as that batch's slice of an upsert log (overwriting the slice if
-the batch is replayed after a restart). The current table is the latest
-version per subscription over the starting table and the log, one
-map-side-combined aggregation; replaying or re-applying a delivery cannot
-change it, because versions are chosen by load time and exact repeats
-collapse.
+Each micro-batch is merged into the stored subscription table, which is replaced
+by its next version in one step. A batch that is replayed after a restart changes
+nothing: versions are chosen by load time, and exact repeats collapse.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.operators.versions import latest_versions
+from ledgerline.plans.incremental import upsert_into
 from ledgerline.schemas import SUBSCRIPTIONS, with_load_stamp
+from ledgerline.sources.warehouse import Warehouse
 
 
 def updates_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,25 +24,17 @@ def updates_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(path)
 
 
-def start_upserts(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    log = os.path.join(root, "upserts")
+def start_upserts(stream: DataFrame, warehouse: Warehouse, trigger: dict | None = None) -> StreamingQuery:
+    """Merge arriving rows into ``raw.raw_subscriptions`` of ``warehouse``, batch by batch."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_versions(batch, "subscription_id")
-        latest.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
+        # a micro-batch belongs to a session of its own
+        stored = Warehouse(batch.sparkSession, warehouse.root)
+        upsert_into(stored, "raw", "raw_subscriptions", "subscription_id", batch)
 
     return (
         stream.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", os.path.join(root, "_progress"))
+        .option("checkpointLocation", os.path.join(warehouse.root, "_progress", "raw_subscriptions"))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-
-
-def current_subscriptions(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
-    """The starting table with every applied delivery merged in."""
-    try:
-        applied = spark.read.parquet(os.path.join(root, "upserts")).drop("batch_id")
-    except AnalysisException:
-        return latest_versions(base, "subscription_id")
-    return latest_versions(base.unionByName(applied.select(*base.columns)), "subscription_id")
