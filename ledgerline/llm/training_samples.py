@@ -11,13 +11,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, typical_
 
     ``labels`` has ``doc_id`` and ``label``. Documents are drawn by a hash of
     their id, those over ``typical_bytes`` only where a label lacks others.
-    Only ids and sizes are ranked; the ids chosen, whose number is bounded by
-    ``per_label`` and the labels, are then looked up in the documents.
+
+    The ranking sees a bounded number of rows: each label's count gives the part
+    of the hash range that holds about twice the documents needed, and all others
+    are left out beforehand. Only ids and sizes are ranked; the ids chosen are
+    then looked up in the documents.
     """
-    sizes = docs.where("text is not null").select("doc_id", F.octet_length("text").alias("size"))
-    drawn = Window.partitionBy("label").orderBy(F.col("size") > typical_bytes, F.xxhash64("doc_id"), "doc_id")
+    draw = F.xxhash64("doc_id")
+    sizes = docs.where("text is not null").select("doc_id", (F.octet_length("text") > typical_bytes).alias("long"))
+    rows = sizes.join(labels.where("label is not null").select("doc_id", "label"), "doc_id")
+    counts = rows.groupBy("label", "long").agg(F.count("*").alias("rows"))
+    enough = (draw / 2.0**64 + 0.5) * F.col("rows") <= 2 * per_label + 100
+    drawn = Window.partitionBy("label").orderBy("long", draw, "doc_id")
     chosen = (
-        sizes.join(labels.where("label is not null").select("doc_id", "label"), "doc_id")
+        rows.join(F.broadcast(counts), ["label", "long"])
+        .where(enough)
         .withColumn("place", F.row_number().over(drawn))
         .where(F.col("place") <= per_label)
         .select("doc_id", "label", "place")
