@@ -359,6 +359,7 @@ def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_surrogate_ids(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
+    """Feature usage numbered ``start..`` in stored order, without a sort or a copy of the table."""
     return keys.with_dense_ids(_usage(spark, folder), start, pin=False)
 
 
@@ -371,7 +372,11 @@ def _root_name(job: str, folder: str) -> str:
 
 
 def _warehouse(spark: SparkSession, job: str, folder: str, root: str | None) -> Warehouse:
-    return Warehouse(spark, root or default_root(spark, _root_name(job, folder)))
+    """The warehouse at ``root``, or one of the job's own with its own catalog names."""
+    if root:
+        return Warehouse(spark, root)
+    name = _root_name(job, folder)
+    return Warehouse(spark, default_root(spark, name), name.replace("-", "_"))
 
 
 def store_mart(spark: SparkSession, folder: str, warehouse: Warehouse, as_of: AsOf = None) -> int:
@@ -383,7 +388,7 @@ def mart_ordered(spark: SparkSession, folder: str, as_of: AsOf = None, root: str
     """Store the mart, then read it back with SQL in month order."""
     warehouse = _warehouse(spark, "mart", folder, root)
     store_mart(spark, folder, warehouse, as_of)
-    return pipeline.stored_mart_ordered(Warehouse(spark.newSession(), warehouse.root))
+    return pipeline.stored_mart_ordered(warehouse.with_session(spark.newSession()))
 
 
 def mart_first_months(
@@ -520,17 +525,6 @@ def churned_month_flag(spark: SparkSession, folder: str, as_of: AsOf = None) ->
     return _sm(spark, folder, as_of).select("subscription_id", "month", "is_churned_mrr_month")
 
 
-def surrogate_key(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
-    """Feature usage numbered ``start..`` in the order of all its columns.
-
-    The global sort is a range-partitioned shuffle; ids then follow partition
-    order and position, so no single task sees all rows.
-    """
-    usage_rows = _usage(spark, folder)
-    ordered = usage_rows.orderBy(*[F.col(c).asc_nulls_first() for c in usage_rows.columns])
-    return keys.with_dense_ids(ordered, start)
-
-
 # --- account models -------------------------------------------------------
 
 

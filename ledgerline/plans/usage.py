@@ -91,13 +91,12 @@ def usage_stickiness(usage: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("month", month_start("usage_date"))
     )
-    daily = active.groupBy("month").agg(F.count(F.lit(1)).alias("active_days_total"))
-    monthly = active.select("month", "subscription_id").distinct().groupBy("month").agg(
-        F.count(F.lit(1)).alias("mau")
+    days = active.groupBy("month", "subscription_id").agg(F.count(F.lit(1)).alias("active_days"))
+    monthly = days.groupBy("month").agg(
+        F.count(F.lit(1)).alias("mau"), F.sum("active_days").alias("active_days_total")
     )
-    joined = monthly.join(daily, "month")
     avg_dau = F.col("active_days_total").cast("double") / F.dayofmonth(F.last_day("month")).cast("double")
-    return joined.select(
+    return monthly.select(
         "month", "mau", avg_dau.alias("avg_dau"), (avg_dau / F.col("mau").cast("double")).alias("stickiness")
     )
 
@@ -235,11 +234,15 @@ def usage_before_churn(churn_events: DataFrame, usage: DataFrame, subscriptions:
 
     Each event expands to its 180 preceding days (a fixed bound) and joins
     the account's daily usage on (account, day), an equality join with no
-    range condition and no skew.
+    range condition and no skew. Usage of accounts that never left is dropped
+    before anything else is done with it.
     """
     events = churn_events.where(F.col("account_id").isNotNull() & F.col("churn_date").isNotNull()).select(
         "churn_event_id", "account_id", "churn_date"
     )
+    subscriptions = subscriptions.join(events.select("account_id").distinct(), "account_id", "left_semi")
+    # dealt anew by whole rows, or removing repeats would keep a busy subscription in one task
+    usage = usage.join(subscriptions, "subscription_id", "left_semi").repartition(*USAGE_COLUMNS)
     days = events.select(
         "churn_event_id",
         "account_id",

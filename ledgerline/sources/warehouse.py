@@ -12,6 +12,10 @@ of its own, and the last version whose write has ended (which Spark marks with a
 content in place, and readers never see half of a new one. Superseded versions
 stay, for readers that have them open, until the owner of the warehouse removes
 them.
+
+Warehouses that share a catalog need a ``namespace`` each. It goes before the
+layer (``trial_mart.<table>``), so a trial run does not take the names that
+readers of another warehouse use.
 """
 
 from __future__ import annotations
@@ -35,9 +39,18 @@ def default_root(spark: SparkSession, name: str) -> str:
 class Warehouse:
     """Reads and writes the layered tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.namespace = namespace
+
+    def with_session(self, spark: SparkSession) -> Warehouse:
+        """The same warehouse as another session sees it."""
+        return Warehouse(spark, self.root, self.namespace)
+
+    def database(self, layer: str) -> str:
+        """Catalog name of a layer."""
+        return f"{self.namespace}_{layer}" if self.namespace else layer
 
     def location(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -45,16 +58,20 @@ class Warehouse:
     def create_layers(self) -> None:
         """Ensure the three namespaces exist (idempotent)."""
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
 
     def register(self, layer: str, table: str) -> str:
         """Point the catalog name ``<layer>.<table>`` at this warehouse's stored table.
 
         The table is external (it has an explicit location), so replacing the
-        catalog entry never touches stored files.
+        catalog entry never touches stored files. A managed table of that name
+        is someone else's and would lose its files, so it is refused.
         """
         self.create_layers()
-        name = f"{layer}.{table}"
+        name = f"{self.database(layer)}.{table}"
+        catalog = self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; give this warehouse a namespace of its own")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.current(layer, table)}'")
         return name

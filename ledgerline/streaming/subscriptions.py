@@ -29,7 +29,7 @@ def start_upserts(stream: DataFrame, warehouse: Warehouse, trigger: dict | None
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # a micro-batch belongs to a session of its own
-        stored = Warehouse(batch.sparkSession, warehouse.root)
+        stored = warehouse.with_session(batch.sparkSession)
         upsert_into(stored, "raw", "raw_subscriptions", "subscription_id", batch)
 
     return (

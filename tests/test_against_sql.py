@@ -49,7 +49,6 @@ CASES = {
     "subscription_change_audit": (jobs.subscription_change_audit, {}, "subscription_change_audit", {}),
     "primary_key_check": (jobs.primary_key_check, {}, "primary_key_check", {}),
     "date_bounds": (jobs.date_bounds, {}, "date_bounds", {"as_of": jobs.EXPORT_DATE_SQL}),
-    "surrogate_key": (jobs.surrogate_key, {}, "surrogate_key", {}),
     "heavy_hitter_subscriptions": (jobs.heavy_hitter_subscriptions, {}, "heavy_hitter_subscriptions", {"phi": "0.01"}),
     "stored_subscription_upsert": (jobs.stored_subscription_upsert, {}, "subscription_upsert", {}),
     "stored_subscription_history": (jobs.stored_subscription_history, {}, "subscription_history", {}),

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from ledgerline.plans.incremental import IncrementalLoad, upsert_into
 from ledgerline.sources.warehouse import Warehouse
 
@@ -40,3 +42,19 @@ def test_stopped_mark_neither_loses_nor_doubles_rows(spark, tmp_path):
     load.run(source)
     load.run(source)
     assert sorted(r.subscription_id for r in load.table().collect()) == ["a", "b", "c"]
+
+
+def test_warehouses_of_one_catalog_keep_their_names_apart(spark, tmp_path):
+    real, trial = Warehouse(spark, str(tmp_path / "real")), Warehouse(spark, str(tmp_path / "trial"), "trial")
+    real.overwrite(rows(spark, ["a"], 1), "mart", "kept_apart")
+    trial.overwrite(rows(spark, ["b", "c"], 1), "mart", "kept_apart")
+    assert spark.table("mart.kept_apart").count() == 1
+    assert spark.table("trial_mart.kept_apart").count() == 2
+
+
+def test_managed_tables_are_not_replaced(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE owned_mart LOCATION '{tmp_path}/elsewhere'")
+    spark.sql("CREATE TABLE owned_mart.report USING parquet AS SELECT 1 AS x")
+    with pytest.raises(ValueError, match="managed"):
+        Warehouse(spark, str(tmp_path / "new"), "owned").overwrite(rows(spark, ["a"], 1), "mart", "report")
+    assert spark.table("owned_mart.report").count() == 1
