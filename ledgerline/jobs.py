@@ -252,7 +252,6 @@ def account_360(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFra
     return churn.account_360(
         read_table(spark, folder, "accounts"),
         subs,
-        sm,
         mrr_plans.account_mrr(sm),
         _usage(spark, folder),
         _tickets(spark, folder),

@@ -112,7 +112,6 @@ def churn_event_checks(
 def account_360(
     accounts: DataFrame,
     subscriptions: DataFrame,
-    sm: DataFrame,
     account_months: DataFrame,
     usage: DataFrame,
     tickets: DataFrame,
@@ -125,10 +124,11 @@ def account_360(
     are one-to-one and carry no skew.
     """
     day = date_literal(as_of)
-    current = account_months.where(F.col("month") == month_start(day)).select(
-        "account_id", F.col("mrr").alias("current_mrr")
+    # one row for each account and month
+    revenue = account_months.groupBy("account_id").agg(
+        F.sum(F.when(F.col("month") == month_start(day), F.col("mrr"))).cast(MONEY_SUM).alias("current_mrr"),
+        F.count(F.lit(1)).cast("int").alias("months_covered"),
     )
-    covered = sm.groupBy("account_id").agg(F.count_distinct("month").cast("int").alias("months_covered"))
     subs = subscriptions.groupBy("account_id").agg(F.count(F.lit(1)).alias("subscriptions"))
     recent = (
         distinct_usage(usage)
@@ -148,8 +148,7 @@ def account_360(
     zero = F.lit(0).cast("bigint")
     out = (
         accounts.select("account_id", "industry", "country", "signup_date", "churn_flag")
-        .join(current, "account_id", "left")
-        .join(covered, "account_id", "left")
+        .join(revenue, "account_id", "left")
         .join(subs, "account_id", "left")
         .join(recent, "account_id", "left")
         .join(tix, "account_id", "left")
