@@ -23,6 +23,9 @@ from ledgerline.llm.word_arrays import mix, multiset_counts
 SLACK = 2.5
 #: Most points made at once for an element.
 STEPS = 16
+#: Waiting times are whole multiples of one part in this many. Their sums are exact, so a
+#: point has the same time however many points are made at once.
+GRID = 2.0**36
 
 
 def _uniform(seeds: np.ndarray, salt: int) -> np.ndarray:
@@ -34,11 +37,13 @@ def _fill(out: np.ndarray, rows: np.ndarray, seeds: np.ndarray, piece: np.ndarra
     registers = out.shape[1]
     low = np.where(piece > 0, 2.0 ** (piece - 1), 0.0)
     rate = np.where(piece > 0, low, 1.0)
-    time, step = np.zeros(len(rows)), 0
+    waited, step = np.zeros(len(rows)), 0
     while len(rows):
-        width = int(np.clip(np.mean((limit[rows] - time) * rate), 1, STEPS))
+        width = int(np.clip(np.mean(limit[rows] * rate - waited), 1, STEPS))
         points = seeds[:, None] + (np.arange(step, step + width, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))[None, :]
-        times = time[:, None] + np.cumsum(-np.log(_uniform(points, 1)), axis=1) / rate[:, None]
+        waits = np.ceil(-np.log(_uniform(points, 1)) * GRID) / GRID
+        sums = waited[:, None] + np.cumsum(waits, axis=1)
+        times = sums / rate[:, None]  # exact, as rates are powers of two
         which, at = np.nonzero(times <= limit[rows][:, None])
         seen = points[which, at]
         if low[which].any():
@@ -46,9 +51,9 @@ def _fill(out: np.ndarray, rows: np.ndarray, seeds: np.ndarray, piece: np.ndarra
             which, at, seen = which[inside], at[inside], seen[inside]
         register = (mix(seen + np.uint64(3)) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(out.reshape(-1), rows[which] * registers + register, times[which, at])
-        time, step = times[:, -1], step + width
-        more = time <= limit[rows]
-        rows, seeds, low, rate, counts, time = (x[more] for x in (rows, seeds, low, rate, counts, time))
+        waited, step = sums[:, -1], step + width
+        more = times[:, -1] <= limit[rows]
+        rows, seeds, low, rate, counts, waited = (x[more] for x in (rows, seeds, low, rate, counts, waited))
 
 
 def signatures(documents: int, rows: np.ndarray, elements: np.ndarray, registers: int) -> np.ndarray:

@@ -51,6 +51,16 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((found[0] == found[1]).mean() - expected) < 0.04
 
 
+def test_signature_does_not_depend_on_the_batch():
+    rng = np.random.default_rng(6)
+    sizes = [60] * 40 + [3000] * 10
+    bags = [rng.integers(0, 2**63, size, dtype=np.uint64) for size in sizes]
+    bags[0][:20] = bags[0][0]
+    together = signatures(len(bags), np.repeat(np.arange(len(bags)), sizes), np.concatenate(bags), 80)
+    alone = [signatures(1, np.zeros(len(bag), np.int64), bag, 80)[0] for bag in bags]
+    assert (together == np.array(alone)).all()
+
+
 def test_neighbours_on_the_curve_touch():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     index = hilbert_index(cells, 3)
