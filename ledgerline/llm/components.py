@@ -27,6 +27,12 @@ def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("m < b").select(F.col("m").alias("a"), "b").distinct()
 
 
+def shortened(edges: DataFrame) -> DataFrame:
+    """Edges ``a`` < ``b`` that join the same nodes by shorter chains, in one large-star and one small-star step."""
+    edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+    return reliable_checkpoint(_towards_smallest(_towards_smallest(edges, True), False))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the edges ``a``, ``b``.
 

@@ -10,6 +10,10 @@ A member may be close to another member of its bucket but not to a given
 leader. One leader is therefore the smallest id, often the original of later
 copies, and the other is drawn anew for each bucket. Bands are also combined two
 by two into finer buckets, whose members are much closer to one another.
+
+Where a bucket still holds documents of several classes, near copies may be left
+that are close to neither leader, as among pages with the same boilerplate. The
+documents of such buckets go through an exact search for the missing links.
 """
 
 from __future__ import annotations
@@ -20,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bag_minhash import signatures
-from ledgerline.llm.components import connected_components
+from ledgerline.llm.components import connected_components, shortened
+from ledgerline.llm.rare_shingles import pairs_across_classes
 from ledgerline.llm.word_arrays import hash_words, mix, multiset_counts, run_starts, shingles, small_batches
 from ledgerline.session import reliable_checkpoint
 
@@ -88,6 +93,33 @@ def candidate_pairs(keys: DataFrame) -> DataFrame:
     return pairs.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
 
 
+def verified_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` whose texts are at least so similar."""
+    left = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    right = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    compared = (
+        pairs.join(left, "b")
+        .join(right, "a")
+        .select("a", "b", "text_a", "text_b")
+        .mapInArrow(similarities, "a bigint, b bigint, similarity double")
+    )
+    return compared.where(F.col("similarity") >= similarity).select("a", "b")
+
+
+def unsettled_documents(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class_id`` of the members of all buckets that hold several classes.
+
+    Classes are taken from the smallest link of each document. Those that only
+    longer chains join still count as several, which costs time but no link.
+    """
+    classes = links.groupBy("b").agg(F.min("a").alias("component")).withColumnRenamed("b", "doc_id")
+    # a bucket of two bands lies inside those of each
+    members = keys.select("doc_id", F.slice("keys", 1, BANDS).alias("keys")).join(classes, "doc_id", "left")
+    members = members.select(F.explode("keys").alias("key"), "doc_id", F.coalesce("component", "doc_id").alias("class_id"))
+    mixed = members.groupBy("key").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+    return members.join(mixed.where("least < most").select("key"), "key").select("doc_id", "class_id").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id``, ``text_id`` and ``class_id``.
 
@@ -114,17 +146,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     keys = docs.mapInArrow(band_keys, "doc_id bigint, keys array<bigint>")
     firsts = copies.where("doc_id = text_id").select("doc_id").distinct()
-    pairs = candidate_pairs(reliable_checkpoint(keys.join(firsts, "doc_id", "left_semi")))
-    left = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    right = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    links = (
-        pairs.join(left, "b")
-        .join(right, "a")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(similarities, "a bigint, b bigint, similarity double")
-        .where(F.col("similarity") >= similarity)
-    )
-    classes = connected_components(links.select("a", "b"))
+    keys = reliable_checkpoint(keys.join(firsts, "doc_id", "left_semi"))
+    links = shortened(verified_links(candidate_pairs(keys), docs, similarity))
+    unsettled = reliable_checkpoint(docs.join(unsettled_documents(keys, links), "doc_id"))
+    missed = verified_links(pairs_across_classes(unsettled, SHINGLE_WORDS, similarity), unsettled, similarity)
+    classes = connected_components(links.unionAll(missed))
     return (
         copies.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
         .select("doc_id", "text_id", F.coalesce("component", "text_id").alias("class_id"))

@@ -91,6 +91,16 @@ def test_near_duplicate_classes(spark):
     assert found == {5: 5, 9: 5, 7: 5, 2: 2, 1: 1, 3: 1, 8: 8, 10: 10}
 
 
+def test_near_copies_among_pages_with_common_boilerplate(spark):
+    rng = random.Random(7)
+    boilerplate = words(rng, 155)
+    pages = [boilerplate + words(rng, 45) for _ in range(1500)]
+    copies = [[f"{w}{k}" if at in (30, 80, 130) or at > 194 else w for at, w in enumerate(page)] for k, page in enumerate(pages[:120])]
+    docs = spark.createDataFrame([(k, " ".join(page)) for k, page in enumerate(pages + copies)], "doc_id bigint, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert found == {k: k - 1500 if k >= 1500 else k for k in range(1620)}
+
+
 def test_license_phrases_and_notices(spark):
     rows = [
         (1, "CC by MIT License, cc-by", None, None),
