@@ -7,6 +7,11 @@ operator with its usual parameters to the whole table.
 
 from __future__ import annotations
 
+import os
+import uuid
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +25,22 @@ from ledgerline.llm.quality_rules import quality_facts
 from ledgerline.llm.quality_scores import score_quality
 from ledgerline.llm.repeated_passages import remove_repeated_passages
 from ledgerline.llm.source_mixing import mix_sources, word_count
-from ledgerline.session import reliable_checkpoint
+from ledgerline.llm.token_alignment import align_tokenizers
+from ledgerline.llm.token_files import read_token_files, write_token_files
+from ledgerline.llm.vector_codes import compress_vectors
+from ledgerline.session import reliable_checkpoint, shared_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """A document's fold for holding it out, from its id alone."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
@@ -134,3 +148,28 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "curve",
     )
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the token ids of all documents, and what each document's ids are when read back."""
+    target = f"{shared_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    write_token_files(read_table(spark, folder, "documents"), target, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+
+    @F.arrow_udf("bigint")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(i.values.to_numpy().astype("<u4").tobytes()) for i in ids], pa.int64())
+
+    return read_token_files(spark, target).select(
+        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), checksum("ids").alias("ids_crc32")
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embeddings, and what they lose."""
+    return compress_vectors(read_table(spark, folder, "embeddings")).drop("label")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer lie against each other in each document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return align_tokenizers(read_table(spark, folder, "documents"), *files)
