@@ -26,109 +26,173 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ledgerline.llm.token_pieces import cut_pieces, cuts_at_spaces, runs
+from ledgerline.llm.token_pieces import cut_pieces, cuts_at_spaces, joined, runs
 from ledgerline.llm.word_arrays import run_starts, small_batches
 from ledgerline.session import reliable_checkpoint
 
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 1 << 23
-#: Pieces of text whose alignment a task remembers.
-REMEMBERED = 200_000
+BLOCK_BYTES = 1 << 22
+#: Pieces of text that go through the tokenizers at once.
+PIECES_AT_ONCE = 1 << 13
 #: U+2581, which stands for a space in sentencepiece vocabularies.
 SPACE = "▁"
 
 
 class Aligned(NamedTuple):
-    """One piece of text: its groups as text, their number, the tokens of either side, and linked ids (a << 32 | b)."""
-
-    groups: str
-    n_groups: int
-    n_a: int
-    n_b: int
-    links: list[int]
-
-
-def ends_of(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """Byte offset after each token, from byte spans that may cover more than their token."""
-    ends, at = [], 0
-    for (begin, end), token in zip(spans, tokens, strict=True):
-        at = end if begin == at and end - begin == len(token) else at + len(token)
-        ends.append(at)
-    return ends
-
-
-def align(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Aligned:
-    """Groups and links of tokens that cover the same bytes."""
-    groups, links, a, b = [], [], 0, 0
-    side_a, side_b = [], []
-    for end in sorted({*ends_a, *ends_b}):
-        id_a, id_b = ids_a[a], ids_b[b]
-        links.append(id_a << 32 | id_b)
-        closed = 0
-        if ends_a[a] == end:
-            side_a.append(str(id_a))
-            a, closed = a + 1, 1
-        if ends_b[b] == end:
-            side_b.append(str(id_b))
-            b, closed = b + 1, closed + 1
-        if closed == 2:
-            groups.append(",".join(side_a) + "|" + ",".join(side_b))
-            side_a, side_b = [], []
-    return Aligned(";".join(groups), len(groups), len(ids_a), len(ids_b), links)
+    """Alignment of many pieces of text.
+
+    ``fine`` tells whether the tokens of both sides spell the piece. Others have
+    no tokens. ``sizes`` has a row for each piece: groups, tokens of a and tokens
+    of b. ``groups`` lists ids as ``a1,a2|b1;`` group by group. ``links`` holds
+    linked ids (a << 32 | b) piece after piece, ``n_links`` how many each has.
+    """
+
+    fine: np.ndarray
+    sizes: np.ndarray
+    groups: pa.LargeBinaryArray
+    links: np.ndarray
+    n_links: np.ndarray
+
+
+class Side(NamedTuple):
+    """The tokens that one tokenizer finds in many pieces: ids, spans in bytes, and the number in each piece."""
+
+    ids: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    counts: np.ndarray
+
+
+class Vocabulary:
+    """What each token of a tokenizer spells, and its id as text with the marks that may follow it."""
+
+    def __init__(self, spelled: list[bytes], last: str):
+        self.spelled = pa.array(spelled, pa.large_binary())
+        self.sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        self.names = pa.array([f"{k}{mark}".encode() for k in range(len(spelled)) for mark in (",", last)], pa.large_binary())
+
+
+def _joined(values: pa.Array, index: np.ndarray) -> np.ndarray:
+    """The bytes of the indexed values in a row."""
+    taken = values.take(pa.array(index))
+    _, offsets, data = taken.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[taken.offset : taken.offset + len(taken) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data is not None else np.empty(0, np.uint8)
+
+
+def _split(data: np.ndarray, sizes: np.ndarray) -> pa.LargeBinaryArray:
+    edges = pa.array(np.append(0, np.cumsum(sizes)), pa.int64())
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, edges.buffers()[1], pa.py_buffer(data)])
+
+
+def token_ends(side: Side, words: Vocabulary, starts: np.ndarray) -> np.ndarray:
+    """Byte after each token, for pieces that begin at ``starts``.
+
+    A span of as many bytes as its token has ends where the token does. Tokens
+    that share a character have longer or empty spans; their own bytes count.
+    """
+    sizes = words.sizes[side.ids]
+    piece = np.repeat(np.arange(len(starts)), side.counts)
+    counted = np.cumsum(sizes)
+    before = np.append(0, counted)[np.cumsum(side.counts) - side.counts]
+    counted += (starts - before)[piece]
+    return np.where((side.ends - side.begins == sizes) & (side.begins == counted - sizes), side.ends, counted)
+
+
+def _of_pieces(side: Side, kept: np.ndarray) -> Side:
+    tokens = np.repeat(kept, side.counts)
+    return Side(side.ids[tokens], side.begins[tokens], side.ends[tokens], side.counts[kept])
+
+
+def align(raw: pa.LargeBinaryArray, a: Side, b: Side, words_a: Vocabulary, words_b: Vocabulary) -> Aligned:
+    """Groups and links of the tokens that two tokenizers find in the same pieces."""
+    lengths = np.diff(np.frombuffer(raw.buffers()[1], np.int64)[: len(raw) + 1])
+    fine = np.ones(len(raw), bool)
+    for side, words in ((a, words_a), (b, words_b)):
+        piece = np.repeat(np.arange(len(raw)), side.counts)
+        fine &= np.bincount(piece, words.sizes[side.ids], len(raw)) == lengths
+    text, piece = _joined(raw, np.flatnonzero(fine)), np.repeat(np.flatnonzero(fine), lengths[fine])
+    for side, words in ((a, words_a), (b, words_b)):
+        differs = _joined(words.spelled, side.ids[np.repeat(fine, side.counts)]) != text
+        fine = fine & (np.bincount(piece[differs], minlength=len(raw)) == 0)
+
+    starts = (np.cumsum(lengths) - lengths)[fine]
+    a, b = _of_pieces(a, fine), _of_pieces(b, fine)
+    ends_a, ends_b = token_ends(a, words_a, starts), token_ends(b, words_b, starts)
+    cuts = np.union1d(ends_a, ends_b)
+    links = a.ids[np.searchsorted(ends_a, cuts)] << 32 | b.ids[np.searchsorted(ends_b, cuts)]
+    common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+
+    def per_piece(places: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(raw), np.int64)
+        out[fine] = np.bincount(np.searchsorted(starts, places, "left") - 1, minlength=len(starts))
+        return out
+
+    # ids as text: by group, those of a before those of b; the last of a side has another mark behind it
+    group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+    names = np.append(2 * a.ids + (common[group_a] == ends_a), 2 * b.ids + (common[group_b] == ends_b) + len(words_a.names))
+    names = names[np.argsort(np.append(2 * group_a, 2 * group_b + 1), kind="stable")]
+    both = pa.concat_arrays([words_a.names, words_b.names])
+    name_sizes = pa.compute.binary_length(both).to_numpy()
+    sizes = np.column_stack([per_piece(common), per_piece(ends_a), per_piece(ends_b)])
+    owner = np.repeat(np.arange(len(raw)), sizes[:, 1] + sizes[:, 2])
+    width = np.bincount(owner, name_sizes[names], len(raw)).astype(np.int64)
+    return Aligned(fine, sizes, _split(_joined(both, names), width), links, per_piece(cuts))
 
 
 class Aligner:
-    """Aligns pieces of text that begin with a space, and remembers them."""
+    """Aligns pieces of text that begin with a space."""
 
     def __init__(self, definition: bytes, model: bytes):
         self.a = Tokenizer.from_buffer(definition)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = SentencePieceProcessor(model_proto=model)
         letters = _byte_letters()
-        self.bytes_a = [
-            bytes(map(letters.__getitem__, self.a.id_to_token(k))) if self._is_text(k, letters) else None
-            for k in range(self.a.get_vocab_size())
-        ]
-        self.bytes_b = [
+        names = [self.a.id_to_token(k) or "" for k in range(self.a.get_vocab_size())]
+        # control tokens never come out of a text
+        spelled_a = [bytes(letters[c] for c in n) if all(c in letters for c in n) else b"" for n in names]
+        spelled_b = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace(SPACE, " ").encode()
             for k in range(self.b.get_piece_size())
             for piece in [self.b.id_to_piece(k)]
         ]
         #: no token of either may reach from a visible character into a space
-        self.at_spaces = cuts_at_spaces(definition) and not any(b" " in p.lstrip(b" ") for p in self.bytes_b)
-        self.known: dict[str, Aligned | None] = {}
-
-    def _is_text(self, token: int, letters: dict[str, int]) -> bool:
-        return all(c in letters for c in self.a.id_to_token(token) or "?")
-
-    def pieces(self, texts: list[str]) -> list[Aligned | None]:
-        """The alignment of each text, none where the tokens of a side do not spell the text."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [t for t in texts if t not in self.known]
-        encoded_a = self.a.encode_batch(new, add_special_tokens=False)
-        # the model puts the first space in front by itself
-        encoded_b = self.b.encode([t[1:] for t in new], return_type="proto", num_threads=1)
-        for text, found_a, found_b in zip(new, encoded_a, encoded_b, strict=True):
-            self.known[text] = self._align(text, found_a, found_b)
-        return [self.known[t] for t in texts]
-
-    def _align(self, text: str, found_a, found_b) -> Aligned | None:
-        ids_a, pieces_b = found_a.ids, found_b.pieces
-        ids_b = [p.id for p in pieces_b]
-        tokens_a, tokens_b = [self.bytes_a[k] for k in ids_a], [self.bytes_b[k] for k in ids_b]
-        raw = text.encode()
-        if None in tokens_a or b"".join(tokens_a) != raw or b"".join(tokens_b) != raw:
-            return None
-        if len(ids_a) == len(ids_b) == 1:
-            return Aligned(f"{ids_a[0]}|{ids_b[0]}", 1, 1, 1, [ids_a[0] << 32 | ids_b[0]])
-        if len(raw) == len(text):
-            # no character has several bytes, so spans are exact; those of b leave out the first space
-            return align(ids_a, [end for _, end in found_a.offsets], ids_b, [p.end + 1 for p in pieces_b])
-        places = np.append(np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80), len(raw)).tolist()
-        spans_a = [(places[begin], places[end]) for begin, end in found_a.offsets]  # were in characters
-        spans_b = [(p.begin + 1 if k else 0, p.end + 1) for k, p in enumerate(pieces_b)]
-        return align(ids_a, ends_of(spans_a, tokens_a), ids_b, ends_of(spans_b, tokens_b))
+        self.at_spaces = cuts_at_spaces(definition) and not any(b" " in p.lstrip(b" ") for p in spelled_b)
+        self.words_a, self.words_b = Vocabulary(spelled_a, "|"), Vocabulary(spelled_b, ";")
+
+    def pieces(self, texts: list[str]) -> list[Aligned]:
+        """Alignments of the texts in order, some thousand texts in each."""
+        return [self._align(texts[k : k + PIECES_AT_ONCE]) for k in range(0, max(len(texts), 1), PIECES_AT_ONCE)]
+
+    def _align(self, texts: list[str]) -> Aligned:
+        raw = pa.array([t.encode() for t in texts], pa.large_binary())
+        starts = np.frombuffer(raw.buffers()[1], np.int64)[: len(texts) + 1]
+        data = np.frombuffer(raw.buffers()[2], np.uint8)[: starts[-1]]
+
+        longer, first = joined(texts, self.at_spaces)
+        begin = starts[first]
+
+        found = self.a.encode_batch(longer, add_special_tokens=False)
+        ids, counts = _ragged([e.ids for e in found])
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in found)), np.int64, 2 * len(ids))
+        # these spans count characters
+        places = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        spans = places[spans.reshape(-1, 2) + np.repeat(np.searchsorted(places, begin), counts)[:, None]]
+        side_a = self._side(ids, spans, starts)
+
+        # the model puts the first space in front by itself, and its spans leave it out
+        found = self.b.encode([t[1:] for t in longer], return_type="proto", num_threads=1)
+        tokens, counts = _ragged([[x for p in e.pieces for x in (p.id, p.begin, p.end)] for e in found])
+        tokens, counts = tokens.reshape(-1, 3), counts // 3
+        spans = tokens[:, 1:] + np.repeat(begin + 1, counts)[:, None]
+        spans[(np.cumsum(counts) - counts)[counts > 0], 0] = begin[counts > 0]
+        return align(raw, side_a, self._side(tokens[:, 0], spans, starts), self.words_a, self.words_b)
+
+    @staticmethod
+    def _side(ids: np.ndarray, spans: np.ndarray, starts: np.ndarray) -> Side:
+        """Tokens counted to the piece in which their span begins."""
+        piece = np.searchsorted(starts[:-1], spans[:, 0], "right") - 1
+        return Side(ids, spans[:, 0], spans[:, 1], np.bincount(piece, minlength=len(starts) - 1))
 
 
 def _byte_letters() -> dict[str, int]:
@@ -143,10 +207,10 @@ def _aligner(definition: bytes, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def _ragged(values: list[list], kind) -> tuple[np.ndarray, np.ndarray]:
+def _ragged(values: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All values in a row, and how many each list has."""
     sizes = np.fromiter(map(len, values), np.int64, len(values))
-    return np.fromiter(chain.from_iterable(values), kind, int(sizes.sum())), sizes
+    return np.fromiter(chain.from_iterable(values), np.int64, int(sizes.sum())), sizes
 
 
 def _blocks(definition: bytes, model: bytes):
@@ -157,23 +221,20 @@ def _blocks(definition: bytes, model: bytes):
             spaced = pa.compute.binary_join_element_wise(" ", texts, "")
             pieces = cut_pieces(pa.compute.if_else(pa.compute.equal(texts, ""), "", spaced), aligner.at_spaces)
             found = aligner.pieces(pieces.texts)
+            good, sizes, links, lengths = (
+                np.concatenate([getattr(f, name) for f in found]) for name in ("fine", "sizes", "links", "n_links")
+            )
             docs = np.repeat(np.arange(batch.num_rows), np.diff(pieces.bounds))
             # a text with a piece that a side cannot spell has no tokens
-            bad = np.fromiter((f is None for f in found), bool, len(found))
-            fine = np.bincount(docs, bad[pieces.index], batch.num_rows) == 0
+            fine = np.bincount(docs, ~good[pieces.index], batch.num_rows) == 0
             index, docs = pieces.index[fine[docs]], docs[fine[docs]]
-            bounds = np.searchsorted(docs, np.arange(batch.num_rows + 1))
-            empty = Aligned("", 0, 0, 0, [])
-            found = [f or empty for f in found]
-            sizes = np.array([f[1:4] for f in found], np.int64).reshape(-1, 3)
             counts = [np.bincount(docs, sizes[index, k], batch.num_rows).astype(np.int64) for k in range(3)]
-            groups = np.array([f.groups for f in found], object)
-            digests = [
-                hashlib.sha256(";".join(groups[index[a:b]]).encode()).hexdigest() if b > a else ""
-                for a, b in zip(bounds[:-1], bounds[1:])
-            ]
-            codes, lengths = _ragged([f.links for f in found], np.int64)
-            pairs, codes = np.unique(codes, return_inverse=True)
+            groups = pa.concat_arrays([f.groups for f in found])
+            width = np.bincount(docs, pa.compute.binary_length(groups).to_numpy()[index], batch.num_rows).astype(np.int64)
+            ends, written = np.cumsum(width).tolist(), memoryview(_joined(groups, index))
+            # without the mark behind the last group
+            digests = [hashlib.sha256(written[a : b - 1]).hexdigest() if b > a else "" for a, b in zip([0, *ends], ends)]
+            pairs, codes = np.unique(links, return_inverse=True)
             linked = codes[runs((np.cumsum(lengths) - lengths)[index], lengths[index])]
             keys = np.sort(np.repeat(docs, lengths[index]) * len(pairs) + linked)
             first = run_starts(keys)

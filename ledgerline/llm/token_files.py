@@ -25,14 +25,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm.token_pieces import cut_pieces, cuts_at_spaces, runs
+from ledgerline.llm.token_pieces import cut_pieces, cuts_at_spaces, joined, runs
 from ledgerline.llm.word_arrays import small_batches
 
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 #: The dictionary learns from the first characters of so many documents and has at most so many bytes.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 2_000, 2_000, 1 << 16
 LEVEL = 3
+#: Pieces of text that go through the tokenizer at once.
+PIECES_AT_ONCE = 1 << 13
 
 BLOCK_COLUMNS = {
     "part": "int",
@@ -50,20 +52,40 @@ BLOCK_COLUMNS = {
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: bytes) -> tuple[Tokenizer, bool]:
-    return Tokenizer.from_buffer(definition), cuts_at_spaces(definition)
+def _tokenizer(definition: bytes) -> tuple[Tokenizer, np.ndarray | None]:
+    """The tokenizer, and the bytes of each token if texts may be cut at spaces."""
+    tokenizer = Tokenizer.from_buffer(definition)
+    if not cuts_at_spaces(definition):
+        return tokenizer, None
+    # each character of a token stands for one byte, but for control tokens
+    sizes = np.array([len(tokenizer.id_to_token(k) or "") for k in range(tokenizer.get_vocab_size())])
+    for k, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[k] = len(token.content.encode())
+    return tokenizer, sizes
+
+
+def _piece_ids(texts: list[str], tokenizer: Tokenizer, sizes: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all pieces in order, and how many each has."""
+    longer = texts if sizes is None else joined(texts)[0]
+    encoded = [e.ids for e in tokenizer.encode_batch_fast(longer, add_special_tokens=False)]
+    counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    ids = np.fromiter(chain.from_iterable(encoded), np.int32, int(counts.sum()))
+    if sizes is not None:
+        ends = np.cumsum([len(t.encode()) for t in texts])
+        counts = np.bincount(np.searchsorted(ends, np.cumsum(sizes[ids])), minlength=len(texts))
+    return ids, counts
 
 
 def token_ids(column: pa.Array, definition: bytes, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in order, ``end_id`` after each, and where each text begins."""
-    tokenizer, at_spaces = _tokenizer(definition)
-    pieces = cut_pieces(column, at_spaces)
-    encoded = [e.ids for e in tokenizer.encode_batch_fast(pieces.texts, add_special_tokens=False)]
-    encoded.append([end_id])
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    known = np.fromiter(chain.from_iterable(encoded), np.int64, int(sizes.sum()))
-    # the piece that stands for the end goes behind the last piece of each text
-    order = np.insert(pieces.index.astype(np.int64), pieces.bounds[1:], len(encoded) - 1)
+    tokenizer, sizes = _tokenizer(definition)
+    pieces = cut_pieces(column, at_spaces=sizes is not None)
+    parts = [(np.array([end_id], np.int32), np.ones(1, np.int64))]
+    for at in range(0, len(pieces.texts), PIECES_AT_ONCE):
+        parts.append(_piece_ids(pieces.texts[at : at + PIECES_AT_ONCE], tokenizer, sizes))
+    known, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
+    # piece 0, the end, goes behind the last piece of each text
+    order = np.insert(pieces.index + 1, pieces.bounds[1:], 0)
     bounds = pieces.bounds + np.arange(len(pieces.bounds))
     lengths = sizes[order]
     return known[runs((np.cumsum(sizes) - sizes)[order], lengths)], np.append(0, np.cumsum(lengths))[bounds]

@@ -19,6 +19,9 @@ from ledgerline.llm.word_arrays import byte_table, text_bytes
 _MAYBE_WHITE = bytes([*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 _VISIBLE = byte_table(bytes(range(0x21, 0x7F)) + bytes(b for b in range(0x80, 0x100) if b not in _MAYBE_WHITE))
 
+#: Most pieces put together again for a tokenizer.
+JOINED_PIECES = 64
+
 
 class Pieces(NamedTuple):
     """Document i consists of ``texts[k]`` for each k in ``index[bounds[i] : bounds[i + 1]]``."""
@@ -60,6 +63,20 @@ def cut_pieces(column: pa.Array | pa.ChunkedArray, at_spaces: bool = True) -> Pi
     return Pieces(coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 
+def joined(texts: list[str], at_spaces: bool = True) -> tuple[list[str], np.ndarray]:
+    """The pieces put together again as far as they may follow one another, and the first piece of each result.
+
+    Tokenizers are fastest on texts of some hundred characters. One piece may
+    follow another across the same kind of edge that texts are cut at.
+    """
+    raw = [t.encode() for t in texts]
+    apart = [not at_spaces or b[0] != 32 or not _VISIBLE[a[-1]] for a, b in zip(raw, raw[1:])]
+    begins = np.array([True, *apart][: len(texts)], bool)
+    begins[::JOINED_PIECES] = True
+    first = np.flatnonzero(begins)
+    return ["".join(texts[a:b]) for a, b in zip(first, [*first[1:], len(texts)])], first
+
+
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of runs that begin at ``starts``, run after run."""
     ends = np.cumsum(lengths)
