@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.bag_minhash import signatures
 from ledgerline.llm.components import connected_components, shortened
-from ledgerline.llm.rare_shingles import pairs_across_classes
+from ledgerline.llm.rare_shingles import links_across_classes
 from ledgerline.llm.word_arrays import hash_words, mix, multiset_counts, run_starts, shingles, small_batches
 from ledgerline.session import reliable_checkpoint
 
@@ -149,7 +149,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     keys = reliable_checkpoint(keys.join(firsts, "doc_id", "left_semi"))
     links = shortened(verified_links(candidate_pairs(keys), docs, similarity))
     unsettled = reliable_checkpoint(docs.join(unsettled_documents(keys, links), "doc_id"))
-    missed = verified_links(pairs_across_classes(unsettled, SHINGLE_WORDS, similarity), unsettled, similarity)
+    missed = links_across_classes(
+        unsettled, SHINGLE_WORDS, similarity, lambda pairs: verified_links(pairs, unsettled, similarity)
+    )
     classes = connected_components(links.unionAll(missed))
     return (
         copies.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")

@@ -9,17 +9,23 @@ boilerplate.
 The documents of a list are compared in blocks of bounded size, by sketches
 whose differing bits never outnumber the differing shingles. What the sketches
 cannot tell apart is left to a comparison of the texts.
+
+One link joins two classes, however many documents of them are alike. The first
+search therefore returns only the closest pair of two classes in a block. The
+second search returns all pairs of the classes that are still apart.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.components import shortened
 from ledgerline.llm.word_arrays import hash_words, mix, multiset_counts, run_starts, shingles, small_batches
 from ledgerline.session import reliable_checkpoint
 
@@ -90,14 +96,14 @@ def _prefixes(frequent: tuple[np.ndarray, np.ndarray], length: int, similarity:
     return read
 
 
-def _close_pairs(table: pa.Table, similarity: float) -> pa.RecordBatch:
-    """Pairs of one list and different classes whose sketches allow the similarity."""
+def _close_pairs(table: pa.Table, similarity: float, closest: bool) -> pa.RecordBatch:
+    """Pairs of one list and different classes whose sketches allow the similarity; of two classes, all or the closest."""
     ids, classes, sizes, lists, low, high, block = (
         table[name].to_numpy() for name in ("doc_id", "class_id", "size", "shingle", "low", "high", "block")
     )
     sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
     cell = np.cumsum(np.isin(np.arange(len(ids)), run_starts(lists, low, high)))
-    at, step, found = np.arange(len(ids)), 0, [np.empty((2, 0), np.int64)]
+    at, step, found, apart = np.arange(len(ids)), 0, [np.empty((2, 0), np.int64)], [np.empty(0)]
     while len(at):
         step += 1
         at = at[at + step < len(ids)]
@@ -110,12 +116,19 @@ def _close_pairs(table: pa.Table, similarity: float) -> pa.RecordBatch:
         a, b, total = a[near], b[near], total[near]
         differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
         near = differ <= (1 - similarity) / (1 + similarity) * total + 1e-6
-        found.append(np.stack([ids[a[near]], ids[b[near]]]))
+        found.append(np.stack([a[near], b[near]]))
+        apart.append(differ[near] / total[near])
     pairs = np.concatenate(found, axis=1)
+    if closest:
+        sides = np.sort(classes[pairs], axis=0)
+        order = np.lexsort((np.concatenate(apart), *sides, cell[pairs[0]]))
+        pairs, sides = pairs[:, order], sides[:, order]
+        pairs = pairs[:, run_starts(cell[pairs[0]], *sides)]
+    pairs = ids[pairs]
     return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], names=["a", "b"])
 
 
-def _compare(similarity: float):
+def _compare(similarity: float, closest: bool):
     def compare(batches):
         rest = None
         for batch in batches:
@@ -125,24 +138,16 @@ def _compare(similarity: float):
             starts = run_starts(*(table[name].to_numpy() for name in ("shingle", "low", "high")))
             whole = int(starts[-1]) if len(starts) else 0
             if whole:
-                yield _close_pairs(table.slice(0, whole), similarity)
+                yield _close_pairs(table.slice(0, whole), similarity, closest)
             rest = table.slice(whole)
         if rest is not None and len(rest):
-            yield _close_pairs(rest, similarity)
+            yield _close_pairs(rest, similarity, closest)
 
     return compare
 
 
-def pairs_across_classes(texts: DataFrame, length: int, similarity: float) -> DataFrame:
-    """``a`` and ``b`` of all pairs of different classes that may reach ``similarity``, every pair once.
-
-    ``texts`` has ``doc_id``, ``text`` and ``class_id``. No pair that reaches the
-    similarity is left out; others may be among the result.
-    """
-    read = _prefixes(_frequent(texts, length), length, similarity)
-    columns = "doc_id bigint, class_id bigint, size bigint, sketch binary, shingles array<bigint>"
-    docs = texts.select("doc_id", "class_id", "text").mapInArrow(read, columns)
-    docs = reliable_checkpoint(docs.withColumn("row", F.monotonically_increasing_id()))
+def _pairs(docs: DataFrame, similarity: float, closest: bool) -> DataFrame:
+    """``a`` and ``b`` of pairs of different classes that may reach ``similarity``, every pair once."""
     listed = docs.select("row", "class_id", F.explode("shingles").alias("shingle"))
     lists = listed.groupBy("shingle").agg(
         F.min("class_id").alias("least"),
@@ -162,4 +167,26 @@ def pairs_across_classes(texts: DataFrame, length: int, similarity: float) -> Da
     )
     cells = met.join(docs.drop("shingles"), "row")
     cells = cells.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
-    return cells.mapInArrow(_compare(similarity), "a bigint, b bigint").distinct()
+    return cells.mapInArrow(_compare(similarity, closest), "a bigint, b bigint").distinct()
+
+
+def links_across_classes(
+    texts: DataFrame, length: int, similarity: float, verified: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Links ``a`` < ``b`` that join all classes with a pair of documents of at least ``similarity``.
+
+    ``texts`` has ``doc_id``, ``text`` and ``class_id``. ``verified`` returns those
+    of the pairs ``a``, ``b`` that reach the similarity.
+    """
+    read = _prefixes(_frequent(texts, length), length, similarity)
+    columns = "doc_id bigint, class_id bigint, size bigint, sketch binary, shingles array<bigint>"
+    docs = texts.select("doc_id", "class_id", "text").mapInArrow(read, columns)
+    docs = reliable_checkpoint(docs.withColumn("row", F.monotonically_increasing_id()))
+    links = reliable_checkpoint(verified(_pairs(docs, similarity, closest=True)))
+
+    names = docs.select("doc_id", "class_id")
+    sides = links.join(names.toDF("a", "class_a"), "a").join(names.toDF("b", "class_b"), "b")
+    joined = shortened(sides.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    joined = joined.groupBy("b").agg(F.min("a").alias("whole")).withColumnRenamed("b", "class_id")
+    docs = docs.join(joined, "class_id", "left").withColumn("class_id", F.coalesce("whole", "class_id")).drop("whole")
+    return links.unionAll(verified(_pairs(docs, similarity, closest=False)))
