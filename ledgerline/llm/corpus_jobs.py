@@ -11,7 +11,9 @@ import os
 import uuid
 import zlib
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,7 +159,9 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     @F.arrow_udf("bigint")
     def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(i.values.to_numpy().astype("<u4").tobytes()) for i in ids], pa.int64())
+        data = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes())
+        ends = np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy()) * 4).tolist()
+        return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
 
     return read_token_files(spark, target).select(
         "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), checksum("ids").alias("ids_crc32")

@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerline.llm.token_pieces import cut_pieces, cuts_at_spaces, joined, runs
-from ledgerline.llm.word_arrays import run_starts, small_batches
+from ledgerline.llm.word_arrays import run_starts, small_batches, text_bytes
 from ledgerline.session import reliable_checkpoint
 
 #: Bytes of text in a block, about.
@@ -82,7 +83,7 @@ def _joined(values: pa.Array, index: np.ndarray) -> np.ndarray:
 
 def _split(data: np.ndarray, sizes: np.ndarray) -> pa.LargeBinaryArray:
     edges = pa.array(np.append(0, np.cumsum(sizes)), pa.int64())
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, edges.buffers()[1], pa.py_buffer(data)])
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, edges.buffers()[1], pa.py_buffer(np.ascontiguousarray(data))])
 
 
 def token_ends(side: Side, words: Vocabulary, starts: np.ndarray) -> np.ndarray:
@@ -133,7 +134,7 @@ def align(raw: pa.LargeBinaryArray, a: Side, b: Side, words_a: Vocabulary, words
     names = np.append(2 * a.ids + (common[group_a] == ends_a), 2 * b.ids + (common[group_b] == ends_b) + len(words_a.names))
     names = names[np.argsort(np.append(2 * group_a, 2 * group_b + 1), kind="stable")]
     both = pa.concat_arrays([words_a.names, words_b.names])
-    name_sizes = pa.compute.binary_length(both).to_numpy()
+    name_sizes = pc.binary_length(both).to_numpy()
     sizes = np.column_stack([per_piece(common), per_piece(ends_a), per_piece(ends_b)])
     owner = np.repeat(np.arange(len(raw)), sizes[:, 1] + sizes[:, 2])
     width = np.bincount(owner, name_sizes[names], len(raw)).astype(np.int64)
@@ -160,15 +161,13 @@ class Aligner:
         self.at_spaces = cuts_at_spaces(definition) and not any(b" " in p.lstrip(b" ") for p in spelled_b)
         self.words_a, self.words_b = Vocabulary(spelled_a, "|"), Vocabulary(spelled_b, ";")
 
-    def pieces(self, texts: list[str]) -> list[Aligned]:
+    def pieces(self, texts: pa.LargeStringArray) -> list[Aligned]:
         """Alignments of the texts in order, some thousand texts in each."""
-        return [self._align(texts[k : k + PIECES_AT_ONCE]) for k in range(0, max(len(texts), 1), PIECES_AT_ONCE)]
-
-    def _align(self, texts: list[str]) -> Aligned:
-        raw = pa.array([t.encode() for t in texts], pa.large_binary())
-        starts = np.frombuffer(raw.buffers()[1], np.int64)[: len(texts) + 1]
-        data = np.frombuffer(raw.buffers()[2], np.uint8)[: starts[-1]]
+        return [self._align(texts.slice(k, PIECES_AT_ONCE)) for k in range(0, max(len(texts), 1), PIECES_AT_ONCE)]
 
+    def _align(self, texts: pa.LargeStringArray) -> Aligned:
+        data, starts = text_bytes(texts)
+        raw = _split(data, np.diff(starts))
         longer, first = joined(texts, self.at_spaces)
         begin = starts[first]
 
@@ -218,8 +217,8 @@ def _blocks(definition: bytes, model: bytes):
         aligner, count = _aligner(definition, model), 0
         for batch in small_batches(batches, most=BLOCK_BYTES):
             texts = batch.column("text").fill_null("")
-            spaced = pa.compute.binary_join_element_wise(" ", texts, "")
-            pieces = cut_pieces(pa.compute.if_else(pa.compute.equal(texts, ""), "", spaced), aligner.at_spaces)
+            spaced = pc.binary_join_element_wise(" ", texts, "")
+            pieces = cut_pieces(pc.if_else(pc.equal(texts, ""), "", spaced), aligner.at_spaces)
             found = aligner.pieces(pieces.texts)
             good, sizes, links, lengths = (
                 np.concatenate([getattr(f, name) for f in found]) for name in ("fine", "sizes", "links", "n_links")
@@ -230,7 +229,7 @@ def _blocks(definition: bytes, model: bytes):
             index, docs = pieces.index[fine[docs]], docs[fine[docs]]
             counts = [np.bincount(docs, sizes[index, k], batch.num_rows).astype(np.int64) for k in range(3)]
             groups = pa.concat_arrays([f.groups for f in found])
-            width = np.bincount(docs, pa.compute.binary_length(groups).to_numpy()[index], batch.num_rows).astype(np.int64)
+            width = np.bincount(docs, pc.binary_length(groups).to_numpy()[index], batch.num_rows).astype(np.int64)
             ends, written = np.cumsum(width).tolist(), memoryview(_joined(groups, index))
             # without the mark behind the last group
             digests = [hashlib.sha256(written[a : b - 1]).hexdigest() if b > a else "" for a, b in zip([0, *ends], ends)]

@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,10 +27,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm.token_pieces import cut_pieces, cuts_at_spaces, joined, runs
-from ledgerline.llm.word_arrays import small_batches
+from ledgerline.llm.word_arrays import small_batches, text_bytes
 
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: The dictionary learns from the first characters of so many documents and has at most so many bytes.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 2_000, 2_000, 1 << 16
 LEVEL = 3
@@ -64,14 +65,14 @@ def _tokenizer(definition: bytes) -> tuple[Tokenizer, np.ndarray | None]:
     return tokenizer, sizes
 
 
-def _piece_ids(texts: list[str], tokenizer: Tokenizer, sizes: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+def _piece_ids(texts: pa.LargeStringArray, tokenizer: Tokenizer, sizes: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all pieces in order, and how many each has."""
-    longer = texts if sizes is None else joined(texts)[0]
+    longer, _ = joined(texts, at_spaces=sizes is not None)
     encoded = [e.ids for e in tokenizer.encode_batch_fast(longer, add_special_tokens=False)]
     counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
     ids = np.fromiter(chain.from_iterable(encoded), np.int32, int(counts.sum()))
     if sizes is not None:
-        ends = np.cumsum([len(t.encode()) for t in texts])
+        ends = text_bytes(texts)[1][1:]
         counts = np.bincount(np.searchsorted(ends, np.cumsum(sizes[ids])), minlength=len(texts))
     return ids, counts
 
@@ -82,7 +83,7 @@ def token_ids(column: pa.Array, definition: bytes, end_id: int) -> tuple[np.ndar
     pieces = cut_pieces(column, at_spaces=sizes is not None)
     parts = [(np.array([end_id], np.int32), np.ones(1, np.int64))]
     for at in range(0, len(pieces.texts), PIECES_AT_ONCE):
-        parts.append(_piece_ids(pieces.texts[at : at + PIECES_AT_ONCE], tokenizer, sizes))
+        parts.append(_piece_ids(pieces.texts.slice(at, PIECES_AT_ONCE), tokenizer, sizes))
     known, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
     # piece 0, the end, goes behind the last piece of each text
     order = np.insert(pieces.index + 1, pieces.bounds[1:], 0)
@@ -164,7 +165,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: list[int] | None
             for block in batch.to_struct_array():
                 names, counts, ends = (block[c].values for c in ("doc_ids", "counts", "ends"))
                 counts, ends = counts.to_numpy(), ends.to_numpy()
-                rows = np.arange(len(names)) if wanted is None else np.flatnonzero(pa.compute.is_in(names, wanted))
+                rows = np.arange(len(names)) if wanted is None else np.flatnonzero(pc.is_in(names, wanted))
                 words = zstandard.ZstdCompressionDict(content[block["dictionary"].as_py()])
                 unpack, frames = zstandard.ZstdDecompressor(dict_data=words), block["frames"].as_buffer()
                 starts, ends = np.append(0, ends)[rows], ends[rows]

@@ -26,7 +26,7 @@ JOINED_PIECES = 64
 class Pieces(NamedTuple):
     """Document i consists of ``texts[k]`` for each k in ``index[bounds[i] : bounds[i + 1]]``."""
 
-    texts: list[str]
+    texts: pa.LargeStringArray
     index: np.ndarray
     bounds: np.ndarray
 
@@ -60,21 +60,24 @@ def cut_pieces(column: pa.Array | pa.ChunkedArray, at_spaces: bool = True) -> Pi
     edges = pa.array(np.append(starts, len(data)), pa.int64())
     pieces = pa.LargeStringArray.from_buffers(len(starts), edges.buffers()[1], pa.py_buffer(np.ascontiguousarray(data)))
     coded = pieces.dictionary_encode()
-    return Pieces(coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.searchsorted(starts, offsets))
+    return Pieces(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 
-def joined(texts: list[str], at_spaces: bool = True) -> tuple[list[str], np.ndarray]:
+def joined(texts: pa.LargeStringArray, at_spaces: bool = True) -> tuple[list[str], np.ndarray]:
     """The pieces put together again as far as they may follow one another, and the first piece of each result.
 
     Tokenizers are fastest on texts of some hundred characters. One piece may
     follow another across the same kind of edge that texts are cut at.
     """
-    raw = [t.encode() for t in texts]
-    apart = [not at_spaces or b[0] != 32 or not _VISIBLE[a[-1]] for a, b in zip(raw, raw[1:])]
-    begins = np.array([True, *apart][: len(texts)], bool)
-    begins[::JOINED_PIECES] = True
+    data, offsets = text_bytes(texts)
+    begins = np.ones(len(texts), bool)
+    if at_spaces and len(texts):
+        edges = offsets[1:-1]
+        begins[1:] = (data[edges] != 32) | ~_VISIBLE[data[edges - 1]]
+        begins[::JOINED_PIECES] = True
     first = np.flatnonzero(begins)
-    return ["".join(texts[a:b]) for a, b in zip(first, [*first[1:], len(texts)])], first
+    raw, edges = data.tobytes(), offsets[np.append(first, len(texts))].tolist()
+    return [raw[a:b].decode() for a, b in zip(edges, edges[1:])], first
 
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

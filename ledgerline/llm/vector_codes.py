@@ -20,6 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -203,7 +204,7 @@ def compress_vectors(
     if length % parts:
         raise ValueError(f"{parts} parts do not divide vectors of {length} components")
     usable = usable.where(F.size("embedding") == length)
-    first = first.filter(pa.compute.equal(pa.compute.list_value_length(first), length)).combine_chunks()
+    first = first.filter(pc.equal(pc.list_value_length(first), length)).combine_chunks()
     books = _floors(first, scale).reshape(len(first), parts, length // parts).transpose(1, 0, 2)
 
     kind = dict(usable.dtypes)["label"]
