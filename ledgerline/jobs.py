@@ -12,15 +12,32 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import keys, versions
-from ledgerline.plans import approx, churn, incremental, models, pipeline, quality, revenue, staging, support, usage
+from ledgerline.plans import (
+    account_reports,
+    accounting,
+    approx,
+    churn,
+    erasure,
+    incremental,
+    models,
+    pipeline,
+    quality,
+    revenue,
+    sql_models,
+    staging,
+    support,
+    usage,
+)
 from ledgerline.plans import mrr as mrr_plans
 from ledgerline.functions.dates import date_literal, month_start
+from ledgerline.plans.sql_text import sql_path
 from ledgerline.sources.tables import TABLE_NAMES, read_table
 from ledgerline.session import reliable_checkpoint
 from ledgerline.sources.warehouse import Warehouse, default_root
@@ -462,6 +479,94 @@ def stored_subscription_history(spark: SparkSession, folder: str, root: str | No
     return warehouse.table("staging", "subscription_history")
 
 
+def _new_warehouse(spark: SparkSession, job: str) -> Warehouse:
+    """A warehouse for one run."""
+    name = f"{job}_{uuid.uuid4().hex[:12]}"
+    return Warehouse(spark, default_root(spark, name), name)
+
+
+def stored_version_cleanup(spark: SparkSession, folder: str, keep: int = 3) -> DataFrame:
+    """Store the subscriptions after every delivery, remove old versions, and read back what is left."""
+    warehouse = _new_warehouse(spark, "cleanup")
+    place = ("raw", "raw_subscriptions")
+    warehouse.overwrite(_subs(spark, folder), *place)
+    updates = _updates(spark, folder)
+    # one small value for each delivery
+    deliveries = [r[0] for r in updates.select("ingested_at").distinct().orderBy("ingested_at").collect()]
+    for delivery in deliveries:
+        rows = updates.where(F.col("ingested_at") == F.lit(delivery).cast("timestamp_ntz"))
+        incremental.upsert_into(warehouse, *place, "subscription_id", rows)
+    stamps = dict(zip(warehouse.versions(*place), enumerate([None, *deliveries]), strict=True))
+    warehouse.remove_old_versions(*place, keep)
+    left = [
+        spark.read.parquet(version).agg(
+            F.lit(number).alias("version"),
+            F.lit(stamp).cast("timestamp_ntz").alias("delivered_at"),
+            F.count("*").alias("rows"),
+            F.sum("mrr_amount").cast("decimal(28,2)").alias("mrr"),
+        )
+        for version, (number, stamp) in stamps.items()
+        if version in warehouse.versions(*place)
+    ]
+    return reduce(DataFrame.unionAll, left)
+
+
+def erase_accounts(
+    spark: SparkSession, folder: str, before: dt.date = dt.date(2024, 1, 1), as_of: AsOf = None
+) -> DataFrame:
+    """Store the export, then erase all accounts that left before ``before`` for good from every table."""
+    warehouse = _new_warehouse(spark, "erasure")
+    for name, table in pipeline.RAW_NAMES.items():
+        warehouse.overwrite(read_table(spark, folder, name), "raw", table)
+    day = _as_of(_subs(spark, folder), as_of)
+    pipeline.build_models(spark, warehouse, day)
+    requests = erasure.departed_accounts(read_table(spark, folder, "churn_events"), before)
+    return erasure.erase_accounts(spark, warehouse, requests, day)
+
+
+def sql_file_models(
+    spark: SparkSession, folder: str, as_of: AsOf = None, files: list[str] | None = None
+) -> DataFrame:
+    """Build the models of the export, then those of SQL files; returns the last one.
+
+    By default, the files sum the mart by calendar year and give its growth.
+    """
+    warehouse = _new_warehouse(spark, "sql_models")
+    for name in ("accounts", "subscriptions"):
+        warehouse.overwrite(read_table(spark, folder, name), "raw", pipeline.RAW_NAMES[name])
+    pipeline.build_models(spark, warehouse, _as_of(_subs(spark, folder), as_of))
+    files = files or [sql_path("mart_mrr_by_year"), sql_path("mart_mrr_growth")]
+    return sql_models.run_sql_files(spark, warehouse, files)
+
+
+# --- accounts and books ---------------------------------------------------
+
+
+def account_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("accounts", "subscriptions", "support_tickets", "churn_events")
+    return account_reports.account_timeline(*(read_table(spark, folder, name) for name in names))
+
+
+def seat_peaks(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    subs = _subs(spark, folder)
+    return account_reports.seat_peaks(subs, _as_of(subs, as_of))
+
+
+def early_use_retention(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    subs = _subs(spark, folder)
+    return account_reports.early_use_retention(_usage(spark, folder), subs, _as_of(subs, as_of))
+
+
+def deferred_revenue_monthly(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    subs = _subs(spark, folder)
+    return accounting.deferred_revenue_monthly(subs, _as_of(subs, as_of))
+
+
+def mart_reconciliation(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    subs = _subs(spark, folder)
+    return accounting.mart_reconciliation(subs, _as_of(subs, as_of))
+
+
 # --- building blocks of the mart, one measure at a time -------------------
 
 

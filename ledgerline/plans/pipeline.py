@@ -14,7 +14,8 @@ A run that fails in steps 1-2 leaves every stored table as it was. A run that
 stops during step 3 or later leaves some tables replaced; running the same
 job again overwrites every table, so the end state equals one uninterrupted
 run. Models are rebuilt from the stored raw tables, and each model reads the
-stored output of the one before it, which also cuts the plan lineage.
+stored output of the one before it, which also cuts the plan lineage. All models
+change in one step, or none does.
 """
 
 from __future__ import annotations
@@ -175,23 +176,23 @@ def append_load(
 
 
 def build_models(spark: SparkSession, warehouse: Warehouse, as_of: dt.date | str | Column | None = None) -> DataFrame:
-    """Rebuild the four staging tables and the mart from the stored raw tables."""
-    accounts = warehouse.read("raw", RAW_NAMES["accounts"])
-    subs = warehouse.read("raw", RAW_NAMES["subscriptions"])
+    """Rebuild the four staging tables and the mart from the stored raw tables.
+
+    All five change in one step at the end, so a stopped build changes none.
+    """
     written = []
-    written.append(
-        ("staging_accounts", warehouse.overwrite(staging.staging_accounts(accounts), "staging", "staging_accounts"))
-    )
-    n = warehouse.overwrite(staging.subscription_periods(subs), "staging", "staging_subscription_periods")
-    written.append(("staging_subscription_periods", n))
-    periods = warehouse.read("staging", "staging_subscription_periods")
-    n = warehouse.overwrite(staging.month_calendar(periods, as_of), "staging", "staging_months")
-    written.append(("staging_months", n))
-    n = warehouse.overwrite(staging.subscription_months(periods, as_of), "staging", "staging_subscription_months")
-    written.append(("staging_subscription_months", n))
-    sm = warehouse.read("staging", "staging_subscription_months")
-    n = warehouse.overwrite(mrr_plans.mart_from_subscription_months(sm), "mart", "mart_mrr_over_time")
-    written.append(("mart_mrr_over_time", n))
+
+    def store(df: DataFrame, layer: str, table: str) -> DataFrame:
+        written.append((table, warehouse.overwrite(df, layer, table)))
+        return warehouse.read(layer, table)
+
+    with warehouse.together():
+        store(staging.staging_accounts(warehouse.read("raw", RAW_NAMES["accounts"])), "staging", "staging_accounts")
+        periods = staging.subscription_periods(warehouse.read("raw", RAW_NAMES["subscriptions"]))
+        periods = store(periods, "staging", "staging_subscription_periods")
+        store(staging.month_calendar(periods, as_of), "staging", "staging_months")
+        months = store(staging.subscription_months(periods, as_of), "staging", "staging_subscription_months")
+        store(mrr_plans.mart_from_subscription_months(months), "mart", "mart_mrr_over_time")
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 
 

@@ -109,6 +109,11 @@ def _convert(col: Column, dtype: T.DataType) -> Column:
         # a cast would also take a bare year, or a date with anything behind it
         day = F.trim(col)
         return F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$") | col.isNull(), day.cast(dtype)).otherwise(_reject(col, "date"))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        # a cast would also take a bare year or month
+        time = F.trim(col)
+        whole = time.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$")
+        return F.when(whole | col.isNull(), time.cast(dtype)).otherwise(_reject(col, "date and time"))
     return col.cast(dtype)
 
 

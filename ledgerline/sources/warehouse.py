@@ -9,9 +9,16 @@ so stored rows never depend on one session's catalog.
 A table is replaced in one step. Each replacement is written to a version folder
 of its own, and the last version whose write has ended (which Spark marks with a
 ``_SUCCESS`` file) is the table. A stopped write therefore leaves the former
-content in place, and readers never see half of a new one. Superseded versions
-stay, for readers that have them open, until the owner of the warehouse removes
-them.
+content in place, and readers never see half of a new one.
+
+Several tables can change together (``together``). Their version folders then
+bear the name of a group, and count only once ``<root>/_groups/<group>`` exists.
+This one small file is the commit: before it, readers find all former tables,
+after it all new ones.
+
+Superseded versions stay, for readers that have them open. ``remove_old_versions``
+deletes those that the same ``Warehouse`` object has written, and returns the
+others, which the owner of the warehouse may remove.
 
 Warehouses that share a catalog need a ``namespace`` each. It goes before the
 layer (``trial_mart.<table>``), so a trial run does not take the names that
@@ -21,6 +28,9 @@ readers of another warehouse use.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +46,10 @@ def default_root(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "ledgerline", name)
 
 
+def _number(version: str) -> int:
+    return int(version.removeprefix(VERSION).partition(".")[0])
+
+
 class Warehouse:
     """Reads and writes the layered tables under ``root``."""
 
@@ -43,11 +57,41 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self._group: str | None = None
+        self._grouped: list[tuple[str, str]] = []
+        self._written: set[str] = set()
 
     def with_session(self, spark: SparkSession) -> Warehouse:
         """The same warehouse as another session sees it."""
         return Warehouse(spark, self.root, self.namespace)
 
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Tables replaced inside the block change for all readers at once, when it ends.
+
+        Inside, this object reads its own new tables. If the block fails, all
+        tables stay as they were. A block inside another belongs to the outer one.
+        """
+        if self._group:
+            yield
+            return
+        self._group, self._grouped = uuid.uuid4().hex, []
+        try:
+            yield
+            path, files = self._path(f"{self.root}/_groups/{self._group}")
+            files.create(path, False).close()
+            changed = self._grouped
+        finally:
+            self._group = None
+        for layer, table in changed:
+            self.register(layer, table)
+
+    def _path(self, location: str):
+        """A location and its file system, as Hadoop sees them."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(location)
+        return path, path.getFileSystem(context._jsc.hadoopConfiguration())
+
     def database(self, layer: str) -> str:
         """Catalog name of a layer."""
         return f"{self.namespace}_{layer}" if self.namespace else layer
@@ -72,33 +116,83 @@ class Warehouse:
         catalog = self.spark.catalog
         if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"{name} is a managed table; give this warehouse a namespace of its own")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.current(layer, table)}'")
+        location = self.current(layer, table)
+        if catalog.tableExists(name) and self.spark.table(name).schema == self.spark.read.parquet(location).schema:
+            # the name never goes missing for its readers
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
         return name
 
-    def _versions(self, location: str) -> dict[int, bool]:
-        """Numbers of the version folders under ``location``, and whether each is complete."""
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path
-        files = path(location).getFileSystem(context._jsc.hadoopConfiguration())
-        if not files.exists(path(location)):
+    def _versions(self, location: str) -> dict[str, bool]:
+        """Version folders under ``location`` from old to new, and whether each is complete."""
+        path, files = self._path(location)
+        if not files.exists(path):
             return {}
-        names = [f.getPath().getName() for f in files.listStatus(path(location))]
-        return {
-            int(n.removeprefix(VERSION)): files.exists(path(f"{location}/{n}/_SUCCESS"))
-            for n in names
-            if n.startswith(VERSION)
-        }
+        names = [f.getPath().getName() for f in files.listStatus(path)]
+        names = sorted((n for n in names if n.startswith(VERSION)), key=_number)
+        return {n: self._complete(f"{location}/{n}") for n in names}
+
+    def _complete(self, version: str) -> bool:
+        _, _, group = version.rpartition("/")[2].partition(".")
+        committed = not group or group == self._group or self._exists(f"{self.root}/_groups/{group}")
+        return committed and self._exists(f"{version}/_SUCCESS")
+
+    def _exists(self, location: str) -> bool:
+        path, files = self._path(location)
+        return files.exists(path)
 
     def current(self, layer: str, table: str) -> str | None:
         """Folder of the table's last complete version, if it has any."""
         location = self.location(layer, table)
         complete = [n for n, done in self._versions(location).items() if done]
-        return f"{location}/{VERSION}{max(complete)}" if complete else None
+        return f"{location}/{complete[-1]}" if complete else None
 
     def _next(self, layer: str, table: str) -> str:
         location = self.location(layer, table)
-        return f"{location}/{VERSION}{max(self._versions(location), default=0) + 1}"
+        number = max(map(_number, self._versions(location)), default=0) + 1
+        if not self._group:
+            return f"{location}/{VERSION}{number}"
+        self._grouped.append((layer, table))
+        return f"{location}/{VERSION}{number}.{self._group}"
+
+    def versions(self, layer: str, table: str) -> list[str]:
+        """Folders of the table's complete versions, from old to new."""
+        location = self.location(layer, table)
+        return [f"{location}/{n}" for n, done in self._versions(location).items() if done]
+
+    def tables(self) -> list[tuple[str, str]]:
+        """Layer and name of every stored table."""
+        found = []
+        for layer in LAYERS:
+            path, files = self._path(f"{self.root}/{layer}")
+            names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+            found += [(layer, name) for name in sorted(names) if self.exists(layer, name)]
+        return found
+
+    def remove_old_versions(self, layer: str, table: str, keep: int = 3) -> list[str]:
+        """Delete all but the last ``keep`` complete versions of a table, and what stopped writes left.
+
+        Only folders that this object has written are deleted. Others that are
+        out of use are returned; deleting them is up to the warehouse's owner.
+        """
+        if keep < 1:
+            raise ValueError("the current version has to stay")
+        location = self.location(layer, table)
+        kept = set(self.versions(layer, table)[-keep:])
+        foreign = []
+        for name in self._versions(location):
+            version = f"{location}/{name}"
+            if version in kept:
+                continue
+            if version in self._written:
+                path, files = self._path(version)
+                files.delete(path, True)
+                self._written.discard(version)
+            else:
+                foreign.append(version)
+        return foreign
 
     def exists(self, layer: str, table: str) -> bool:
         return self.current(layer, table) is not None
@@ -116,6 +210,8 @@ class Warehouse:
     def _write(self, df: DataFrame, location: str, mode: str) -> int:
         """Write and return the rows written, counted by the write itself (no second pass)."""
         observation = Observation(location)
+        if mode == "errorifexists":
+            self._written.add(location)
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         observed.write.mode(mode).parquet(location)
         return int(observation.get["rows"])
@@ -131,9 +227,8 @@ class Warehouse:
 
     def discard_stage(self, run: str) -> None:
         """Delete the private staging folder of ``run``, which that load run created itself."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.location("_incoming", run))
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        path, files = self._path(self.location("_incoming", run))
+        files.delete(path, True)
 
     def publish(self, df: DataFrame, layer: str, table: str) -> int:
         """Store the next version of a table, without a catalog entry; returns the rows written."""
@@ -142,7 +237,8 @@ class Warehouse:
     def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a table's content; returns the rows written (counted during the write)."""
         rows = self.publish(df, layer, table)
-        self.register(layer, table)
+        if not self._group:
+            self.register(layer, table)
         return rows
 
     def materialize(self, df: DataFrame, layer: str, table: str) -> DataFrame:

@@ -15,7 +15,6 @@ AS_OF = "DATE '2027-01-01'"
 CASES = {
     "staging_accounts": (jobs.staging_accounts, {}, "staging_accounts", {}),
     "subscription_periods": (jobs.subscription_periods, {}, "subscription_periods", {}),
-    "month_calendar": (jobs.month_calendar, {}, "month_calendar", {"as_of": jobs.EXPORT_DATE_SQL}),
     "ticket_sla_breaches": (jobs.ticket_sla_breaches, {}, "ticket_sla_breaches", {}),
     "trial_conversion": (jobs.trial_conversion, {}, "trial_conversion", {}),
     "plan_tier_transitions": (jobs.plan_tier_transitions, {}, "plan_tier_transitions", {}),
@@ -118,6 +117,8 @@ def test_job_on_months_matches_sql(spark, request, scratch, export, name):
     months = os.path.join(scratch, f"months-{export}")
     if not os.path.exists(months):
         jobs.subscription_months(spark, folder).write.parquet(months)
+        jobs.month_calendar(spark, folder).write.parquet(f"{months}-calendar")
     job, kwargs, sql_name, params = ON_MONTHS[name]
-    sql = load_sql(sql_name, subscription_months=f"(SELECT * FROM read_parquet('{months}/*.parquet'))", **params)
+    months, calendar = (f"(SELECT * FROM read_parquet('{path}/*.parquet'))" for path in (months, f"{months}-calendar"))
+    sql = load_sql(sql_name, subscription_months=months, month_calendar=calendar, **params)
     assert_same_rows(spark_rows(job(spark, folder, **kwargs)), duckdb_rows(folder, sql), f"{name}@{export}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.plans import models
+from ledgerline.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,7 @@ def test_churn_scores_cover_every_account(spark, medium, churn_run):
 def test_churn_model_stores_model_and_auc(spark, churn_run):
     root, _ = churn_run
     assert os.path.isdir(os.path.join(root, "models", "churn_risk"))
-    metrics = dict(spark.read.parquet(os.path.join(root, "mart", "churn_model_metrics")).collect())
+    metrics = dict(Warehouse(spark, root).read("mart", "churn_model_metrics").collect())
     assert metrics["holdout_auc"] is not None and metrics["holdout_auc"] > 0.55
 
 
