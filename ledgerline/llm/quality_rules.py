@@ -5,7 +5,8 @@ what text of a language looks like: the shares of its character classes, and
 the shares of the language's most common words. The Jensen-Shannon divergence
 of these histograms from the nearest language's reference is near 0 for prose
 and grows with shouting, strewn symbols, tables of figures and word salad.
-Short texts are too noisy to compare and pass.
+Short texts are too noisy to compare and pass. So do texts with many letters
+that no language with a reference uses, as far as their words are concerned.
 """
 
 from __future__ import annotations
@@ -25,7 +26,14 @@ COMMON_WORDS = {
     "en": ("the of and to", "a in is that it for was on with as this by"),
     "es": ("de la que el", "en y los se las del un por con no una su"),
     "fr": ("de la le et", "les des en un du une que pour est dans qui par"),
+    "it": ("di e che la", "il un a per è una in sono con non del le"),
+    "nl": ("de het een en", "van in is dat op te met voor zijn aan er niet"),
+    "pt": ("de a o que", "e do da em um para com não uma os no se"),
 }
+#: Letters of these languages.
+KNOWN_LETTERS = "a-zA-ZäöüßÄÖÜáéíóúüñÁÉÍÓÚÑàâçèêëîïôùûœæÀÂÇÈÊËÎÏÔÙÛŒÆìòÌÒãõÃÕ"
+#: A text with more other letters than this share is in a language without a reference.
+MOST_OTHER_LETTERS = 0.02
 #: Shares in prose of: the very frequent words, the frequent ones, all others.
 WORD_SHARES = (0.14, 0.11, 0.75)
 
@@ -142,8 +150,9 @@ def quality_facts(docs: DataFrame) -> DataFrame:
     in bits (null without words), ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 20 words, or over 30% of them repeated.
-    ``kept``: not failed, and no divergence above its limit. Null and empty texts
-    have no words and fail. An empty table gives no rows.
+    ``kept``: not failed, and no divergence above its limit. The words of a text
+    in a language without a reference do not count. Null and empty texts have no
+    words and fail. An empty table gives no rows.
     """
     new = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     docs = docs.drop(*new, "character_divergence", "word_divergence", "base_failed", "kept")
@@ -175,8 +184,11 @@ def quality_facts(docs: DataFrame) -> DataFrame:
         F.col(facts)["word_divergence"].alias("word_divergence"),
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    # few texts get as far as their letters
+    other_letters = F.length(F.regexp_replace("text", rf"[{KNOWN_LETTERS}\P{{L}}]+", ""))
     strange = (F.col("character_divergence") > MOST_CHARACTER_DIVERGENCE) | (
-        F.col("character_divergence") + F.col("word_divergence") > MOST_DIVERGENCE
+        (F.col("character_divergence") + F.col("word_divergence") > MOST_DIVERGENCE)
+        & (other_letters <= MOST_OTHER_LETTERS * F.col("word_chars"))
     )
     return rows.withColumn("base_failed", failed).withColumn(
         "kept", ~failed & ~(F.coalesce(strange, F.lit(False)) & (F.col("n_words") >= COMPARED_WORDS))

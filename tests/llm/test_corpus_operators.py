@@ -149,6 +149,25 @@ def test_quality_rules_on_odd_rows(spark):
     assert found[4].n_dup_lines == 1 and found[3].n_repeat_words == 60 and found[2].n_words == 0
 
 
+def test_prose_of_other_languages_is_kept(spark):
+    # made up for the test
+    prose = {
+        "ru": "Весной старый садовник открыл калитку и долго смотрел на яблони, которые его отец посадил перед войной. "
+        "Потом он взял лопату, позвал внука и стал рассказывать, как раньше здесь собиралась вся деревня. Мальчик слушал "
+        "молча, а над рекой медленно поднимался туман, и где-то далеко лаяла собака. Вечером они вместе пили чай у окна.",
+        "pl": "Wiosną stary ogrodnik otworzył furtkę i długo patrzył na jabłonie, które jego ojciec posadził przed wojną. "
+        "Potem wziął łopatę, zawołał wnuka i zaczął opowiadać, jak dawniej zbierała się tutaj cała wieś. Chłopiec słuchał "
+        "w milczeniu, a nad rzeką powoli podnosiła się mgła i gdzieś daleko szczekał pies. Wieczorem pili razem herbatę.",
+        "it": "In primavera il vecchio giardiniere aprì il cancello e guardò a lungo i meli che il padre aveva piantato "
+        "prima della guerra. Poi prese la vanga, chiamò il nipote e cominciò a raccontare di quando tutto il paese si "
+        "trovava qui per la festa. Il ragazzo ascoltava in silenzio, e sul fiume saliva la nebbia. La sera non era fredda.",
+    }
+    salad = " ".join(words(random.Random(7), 80))
+    rows = [(k, text, "", "") for k, text in enumerate([*prose.values(), salad])]
+    found = {r.doc_id: r.kept for r in quality_facts(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {0: True, 1: True, 2: True, 3: False}
+
+
 @pytest.mark.parametrize("rows", [0, 5, 83])
 def test_shards_are_even_and_gapless(spark, rows):
     docs = spark.createDataFrame([(k if k % 9 else None, "x" * (k % 7), ["a", "b", None][k % 3], "old") for k in range(rows)], DOCS)
