@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bag_minhash import signatures
-from ledgerline.llm.components import connected_components, shortened
+from ledgerline.llm.components import connected_components, stars
 from ledgerline.llm.rare_shingles import links_across_classes
 from ledgerline.llm.word_arrays import hash_words, mix, multiset_counts, run_starts, shingles, small_batches
 from ledgerline.session import reliable_checkpoint
@@ -109,10 +109,9 @@ def verified_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> Data
 def unsettled_documents(keys: DataFrame, links: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of the members of all buckets that hold several classes.
 
-    Classes are taken from the smallest link of each document. Those that only
-    longer chains join still count as several, which costs time but no link.
+    ``links`` join each document ``b`` to the smallest ``a`` of its class.
     """
-    classes = links.groupBy("b").agg(F.min("a").alias("component")).withColumnRenamed("b", "doc_id")
+    classes = links.select(F.col("b").alias("doc_id"), F.col("a").alias("component"))
     # a bucket of two bands lies inside those of each
     members = keys.select("doc_id", F.slice("keys", 1, BANDS).alias("keys")).join(classes, "doc_id", "left")
     members = members.select(F.explode("keys").alias("key"), "doc_id", F.coalesce("component", "doc_id").alias("class_id"))
@@ -147,7 +146,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     keys = docs.mapInArrow(band_keys, "doc_id bigint, keys array<bigint>")
     firsts = copies.where("doc_id = text_id").select("doc_id").distinct()
     keys = reliable_checkpoint(keys.join(firsts, "doc_id", "left_semi"))
-    links = shortened(verified_links(candidate_pairs(keys), docs, similarity))
+    links = stars(verified_links(candidate_pairs(keys), docs, similarity))
     unsettled = reliable_checkpoint(docs.join(unsettled_documents(keys, links), "doc_id"))
     missed = links_across_classes(
         unsettled, SHINGLE_WORDS, similarity, lambda pairs: verified_links(pairs, unsettled, similarity)

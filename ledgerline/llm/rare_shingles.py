@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import shortened
+from ledgerline.llm.components import stars
 from ledgerline.llm.word_arrays import hash_words, mix, multiset_counts, run_starts, shingles, small_batches
 from ledgerline.session import reliable_checkpoint
 
@@ -186,7 +186,7 @@ def links_across_classes(
 
     names = docs.select("doc_id", "class_id")
     sides = links.join(names.toDF("a", "class_a"), "a").join(names.toDF("b", "class_b"), "b")
-    joined = shortened(sides.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
-    joined = joined.groupBy("b").agg(F.min("a").alias("whole")).withColumnRenamed("b", "class_id")
+    joined = stars(sides.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    joined = joined.select(F.col("b").alias("class_id"), F.col("a").alias("whole"))
     docs = docs.join(joined, "class_id", "left").withColumn("class_id", F.coalesce("whole", "class_id")).drop("whole")
     return links.unionAll(verified(_pairs(docs, similarity, closest=False)))
