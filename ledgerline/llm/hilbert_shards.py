@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.running_places import BUCKET_ROWS, spare_names, with_amount_before
+from ledgerline.session import reliable_checkpoint
 
 #: Each dimension is cut into two to this power ranges.
 BITS = 5
@@ -45,12 +46,15 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column; of texts, the first seven bytes count."""
-    if dict(df.dtypes)[name] == "string":
-        start = F.rpad(F.substring(F.hex(F.encode(F.col(name), "utf-8")), 1, 14), 14, "0")
-        return F.conv(start, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_edges(docs: DataFrame, name: str, rows: int) -> list[str]:
+    """Texts at which a new range of the column begins, so that ranges are filled as evenly as its values allow."""
+    count, part, before = "n_rows", "part", "n_before"
+    values = docs.select(F.col(name).alias("value")).groupBy("value").agg(F.count("*").alias(count))
+    # parts follow each other in the order of the values, so no task sees them all
+    values = reliable_checkpoint(values.repartitionByRange("value").withColumn(part, F.spark_partition_id()))
+    placed = with_amount_before(values, [], part, [F.col("value")], F.col(count), before)
+    ranges = placed.groupBy(F.floor(F.col(before) * (1 << BITS) / rows).alias("range")).agg(F.min("value").alias("edge"))
+    return [r.edge for r in ranges.where("range > 0 and edge is not null").collect()]
 
 
 def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int = 8, key: str = "doc_id") -> DataFrame:
@@ -64,20 +68,23 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int = 8, key:
     """
     docs = docs.drop("curve", "shard", "slot")
     cut, before, place, first, total = spare_names(docs, "bucket", "before", "on_curve", "cell_first", "all_rows")
-    numbers = [_as_number(docs, name) for name in dimensions]
+    texts = [name for name, kind in docs.dtypes if name in dimensions and kind == "string"]
+    numbers = [name for name in dimensions if name not in texts]
     shares = [k / (1 << BITS) for k in range(1, 1 << BITS)]
-    facts = docs.agg(F.count("*"), *(F.percentile_approx(n, shares, 1000) for n in numbers)).first()
+    facts = docs.agg(F.count("*"), *(F.percentile_approx(F.col(n).cast("double"), shares, 1000) for n in numbers)).first()
     rows = facts[0]
+    edges = dict(zip(numbers, facts[1:], strict=True)) | {name: _text_edges(docs, name, max(rows, 1)) for name in texts}
 
     @F.pandas_udf("bigint")
     def curve(*cells: pd.Series) -> pd.Series:
         return pd.Series(hilbert_index(np.column_stack(cells), BITS))
 
-    def cell(number: Column, edges: list[float] | None) -> Column:
-        inside = [F.coalesce((number > edge).cast("int"), F.lit(0)) for edge in sorted(set(edges or ()))]
-        return sum(inside, F.lit(0))
+    def cell(name: str) -> Column:
+        value = F.col(name)
+        above = [value >= e if name in texts else value.cast("double") > e for e in sorted(set(edges[name] or ()))]
+        return sum((F.coalesce(x.cast("int"), F.lit(0)) for x in above), F.lit(0))
 
-    on_curve = docs.withColumn("curve", curve(*(cell(n, e) for n, e in zip(numbers, facts[1:], strict=True))))
+    on_curve = docs.withColumn("curve", curve(*map(cell, dimensions)))
     placed = on_curve.withColumn(cut, F.pmod(F.xxhash64(key), F.lit(rows // BUCKET_ROWS + 1)))
     placed = with_amount_before(placed, ["curve"], cut, [F.col(key), *map(F.col, dimensions)], F.lit(1), before)
     # one row for each cell of the cube that holds documents
