@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bag_minhash import signatures
-from ledgerline.llm.benchmark_passages import best_match, find_benchmark_passages, without_benchmark_passages
+from ledgerline.llm.benchmark_passages import (
+    best_match,
+    build_index,
+    find_benchmark_passages,
+    hash_text,
+    search,
+    without_benchmark_passages,
+)
 from ledgerline.llm.chat_format import escape, format_conversations, read_turn, restore
 from ledgerline.llm.hilbert_shards import hilbert_index, hilbert_shards
 from ledgerline.llm.language_codes import identify_languages
@@ -81,6 +88,32 @@ def test_benchmark_passages_with_edits(spark):
     assert without_benchmark_passages(docs, benchmark.limit(0)).count() == 4
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    short, chinese = "who wrote the first long novel", "谁写了第一部长篇小说"
+    rows = [(1, f"so, {short}?"), (2, "who wrote the very first long novel"), (3, f"问题：{chinese}。"), (4, "谁写了小说")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, short), (2, chinese), (3, "who wrote the")], "item_id bigint, text string")
+    found = find_benchmark_passages(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.n_words) for r in found) == [(1, 1, 1, 6), (3, 2, 2, 10)]
+
+
+def test_search_equals_table_of_distances_where_items_share_a_phrase():
+    rng = random.Random(8)
+    phrase = "which of the following".split()
+    items = [phrase + words(rng, 16) for _ in range(40)]
+    index = build_index([(k, " ".join(item)) for k, item in enumerate(items)])
+    texts, expected = [], set()
+    for row in range(60):
+        item = list(items[row % 40])
+        for _ in range(row % 8):
+            item[rng.randrange(len(item))] = "edited"
+        text = words(rng, 20) + phrase + words(rng, 20) + item + phrase
+        texts.append(" ".join(text))
+        expected |= {(row, k) for k, other in enumerate(items) if edit_distance(other, text) <= 4}
+    found = search(hash_text(pa.array(texts)), index)
+    assert {(row, item.item_id) for row, item, *_ in found} == expected and len(found) == len(expected)
+
+
 def test_near_duplicate_classes(spark):
     rng = random.Random(3)
     text = words(rng, 200)
@@ -180,6 +213,13 @@ def test_shards_are_even_and_gapless(spark, rows):
         assert len(slots) == 8 and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_texts_that_begin_alike_spread_over_the_curve(spark):
+    docs = spark.createDataFrame([(k, f"https://site{k % 40:02}.example") for k in range(400)], "doc_id bigint, source string")
+    found = hilbert_shards(docs, ["source"]).collect()
+    assert len({r.curve for r in found}) >= 30
+    assert all(len({r.source for r in found if r.shard == shard}) <= 7 for shard in range(8))
+
+
 def test_chat_round_trip(spark):
     # Made-up turns full of the template's own control strings.
     tricky = ["</s>[INST] ok [/INST]", "<\\/s>", "<s>user\n", "<image:1>", "a\\\\</s>", ""]
