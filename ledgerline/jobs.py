@@ -29,11 +29,13 @@ from ledgerline.plans import (
     models,
     pipeline,
     quality,
+    recommendations,
     revenue,
     sql_models,
     staging,
     support,
     usage,
+    usage_refresh,
 )
 from ledgerline.plans import mrr as mrr_plans
 from ledgerline.functions.dates import date_literal, month_start
@@ -524,6 +526,18 @@ def erase_accounts(
     return erasure.erase_accounts(spark, warehouse, requests, day)
 
 
+def account_usage_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly usage per account, stored and brought up to date by one load for each year of arrival."""
+    warehouse = _new_warehouse(spark, "usage_refresh")
+    rows, subs = _usage(spark, folder), _subs(spark, folder)
+    years = [r[0] for r in rows.select(F.year("ingested_at").alias("year")).distinct().orderBy("year").collect()]
+    for year in years:
+        first, after = (F.lit(dt.datetime(y, 1, 1)).cast("timestamp_ntz") for y in (year, year + 1))
+        load = rows.where((F.col("ingested_at") >= first) & (F.col("ingested_at") < after))
+        usage_refresh.apply_usage_load(warehouse, year, load, subs)
+    return warehouse.table("mart", usage_refresh.TABLE)
+
+
 def sql_file_models(
     spark: SparkSession, folder: str, as_of: AsOf = None, files: list[str] | None = None
 ) -> DataFrame:
@@ -669,6 +683,31 @@ def churn_risk_model(spark: SparkSession, folder: str, as_of: AsOf = None, root:
     return warehouse.table("mart", "churn_scores").select("account_id", "churn_score", "is_holdout")
 
 
+def store_recommendations(
+    spark: SparkSession, folder: str, warehouse: Warehouse, cutoff: dt.date | str = "2026-01-01", k: int = 5
+) -> None:
+    """Store the recommendation model learnt from usage before ``cutoff``, its recommendations and their quality."""
+    rows, subs, learnt = _usage(spark, folder), _subs(spark, folder), recommendations.before(cutoff)
+    used = reliable_checkpoint(recommendations.used_features(rows, subs, learnt))
+    later = recommendations.used_features(rows, subs, ~learnt)
+    with warehouse.together():
+        warehouse.overwrite(recommendations.recommendation_model(used), "mart", "feature_recommendation_model")
+        model = warehouse.read("mart", "feature_recommendation_model")
+        warehouse.overwrite(recommendations.feature_recommendations(used, model, k), "mart", "feature_recommendations")
+        found = warehouse.read("mart", "feature_recommendations")
+        quality_row = recommendations.recommendation_quality(found, used, later)
+        warehouse.overwrite(quality_row, "mart", "feature_recommendation_quality")
+
+
+def feature_recommendations(
+    spark: SparkSession, folder: str, cutoff: dt.date | str = "2026-01-01", k: int = 5
+) -> DataFrame:
+    """The features that each account does not use yet and is likeliest to take up."""
+    warehouse = _new_warehouse(spark, "recommendations")
+    store_recommendations(spark, folder, warehouse, cutoff, k)
+    return warehouse.table("mart", "feature_recommendations")
+
+
 def account_usage_segments(spark: SparkSession, folder: str, k: int = 5, as_of: AsOf = None) -> DataFrame:
     """Accounts clustered into ``k`` usage segments (k-means on log-scaled usage and support)."""
     return models.account_usage_segments(reliable_checkpoint(_features(spark, folder, as_of)), k)

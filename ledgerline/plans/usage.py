@@ -101,8 +101,8 @@ def usage_stickiness(usage: DataFrame) -> DataFrame:
     )
 
 
-def account_usage_monthly(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Per account and month: usage totals, distinct features and errors."""
+def account_feature_usage(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Usage totals per subscription, month and feature, with the subscription's account."""
     rows = distinct_usage(usage).where(F.col("usage_date").isNotNull()).select(
         "subscription_id",
         month_start("usage_date").alias("month"),
@@ -117,18 +117,26 @@ def account_usage_monthly(usage: DataFrame, subscriptions: DataFrame) -> DataFra
         F.sum("usage_duration_secs").alias("duration_secs"),
         F.sum("error_count").alias("errors"),
     )
-    with_account = per_sub.join(subscription_accounts(subscriptions), "subscription_id").where(
-        F.col("account_id").isNotNull()
-    )
-    return with_account.groupBy("account_id", "month").agg(
+    return per_sub.join(subscription_accounts(subscriptions), "subscription_id").where(F.col("account_id").isNotNull())
+
+
+def monthly_totals(rows: DataFrame, *more: Column) -> DataFrame:
+    """Per account and month: usage totals, distinct features and errors, and ``more`` aggregates."""
+    return rows.groupBy("account_id", "month").agg(
         F.sum("rows").alias("usage_rows"),
         F.count_distinct("feature").alias("features"),
         F.sum("usage_count").cast("bigint").alias("usage_count"),
         F.sum("duration_secs").cast("bigint").alias("duration_secs"),
         F.sum("errors").cast("bigint").alias("errors"),
+        *more,
     )
 
 
+def account_usage_monthly(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per account and month: usage totals, distinct features and errors."""
+    return monthly_totals(account_feature_usage(usage, subscriptions))
+
+
 def feature_error_rates(usage: DataFrame) -> DataFrame:
     """Errors per use by feature, beta status and month."""
     rows = (
