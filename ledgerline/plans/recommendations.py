@@ -22,6 +22,8 @@ from ledgerline.plans.usage import subscription_accounts
 WHOLE = 1_000_000_000
 #: Stands for "any account" where a feature is expected; no feature has a blank name.
 ANY = ""
+#: Accounts scored by one task, which holds a score for each of them and each feature.
+ACCOUNTS_PER_TASK = 5_000
 
 
 def used_features(usage: DataFrame, subscriptions: DataFrame, period: Column) -> DataFrame:
@@ -35,33 +37,44 @@ def before(cutoff: dt.date | str) -> Column:
     return F.col("usage_date") < date_literal(cutoff)
 
 
-def _with_any(used: DataFrame) -> DataFrame:
-    """``used`` with one more row an account, for what holds of all accounts."""
-    given = F.explode(F.array("feature", F.lit(ANY)))
-    return used.select("account_id", given.alias("given")).distinct()
+def _accounts(used: DataFrame) -> DataFrame:
+    """One row an account with all its ``features``, which the number of features bounds."""
+    return used.groupBy("account_id").agg(F.collect_set("feature").alias("features"))
+
+
+def _given() -> Column:
+    """A row for each feature of an account, and one for what holds of all accounts."""
+    return F.explode(F.concat("features", F.array(F.lit(ANY)))).alias("given")
 
 
 def recommendation_model(used: DataFrame) -> DataFrame:
     """``given``, ``feature`` and ``share``: how many of WHOLE users of the one use the other.
 
-    An account brings a row for each pair of its features, which the number of
-    features bounds.
+    An account brings a row for each pair of its features, which is counted where
+    the account is, before anything is shuffled.
     """
-    given = _with_any(used)
+    given = _accounts(used).select("features", _given())
     users = given.groupBy("given").agg(F.count("*").alias("users"))
-    pairs = given.join(used, "account_id").where("given <> feature").groupBy("given", "feature").agg(F.count("*").alias("both"))
+    pairs = given.select("given", F.explode("features").alias("feature")).where("given <> feature")
+    pairs = pairs.groupBy("given", "feature").agg(F.count("*").alias("both"))
     return pairs.join(users, "given").select("given", "feature", F.expr(f"both * {WHOLE} div users").alias("share"))
 
 
 def feature_recommendations(used: DataFrame, model: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` features each account is likeliest to take up, best first; fewer if it lacks fewer."""
-    given = _with_any(used)
-    known = given.groupBy("account_id").agg(F.count("*").alias("known"))
-    totals = given.join(model, "given").groupBy("account_id", "feature").agg(F.sum("share").alias("total"))
-    lacking = totals.join(used, ["account_id", "feature"], "left_anti")
+    """The ``k`` features each account is likeliest to take up, best first; fewer if it lacks fewer.
+
+    Rows are dealt by account once. All scores of an account are then summed and
+    ranked in one place, so only its features are shuffled, not their pairs.
+    """
+    accounts = used.agg(F.approx_count_distinct("account_id")).first()[0]
+    tasks = max(used.sparkSession.sparkContext.defaultParallelism, -(-accounts // ACCOUNTS_PER_TASK))
+    dealt = _accounts(used.repartition(tasks, "account_id"))
+    given = dealt.select("account_id", "features", (F.size("features") + 1).alias("known"), _given())
+    lacking = given.join(model, "given").where(~F.array_contains("features", F.col("feature")))
+    totals = lacking.groupBy("account_id", "feature").agg(F.sum("share").alias("total"), F.max("known").alias("known"))
     best = Window.partitionBy("account_id").orderBy(F.desc("total"), "feature")
-    ranked = lacking.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
-    return ranked.join(known, "account_id").select(
+    ranked = totals.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    return ranked.select(
         "account_id", "position", "feature", (F.col("total") / F.col("known") / WHOLE).cast("double").alias("score")
     )
 
