@@ -128,18 +128,28 @@ def start_daily_usage(
 
 
 def start_dedup(
-    stream: DataFrame, path: str, progress: str, trigger: dict | None = None
+    stream: DataFrame, path: str, progress: str, trigger: dict | None = None, disorder: str | None = None
 ) -> StreamingQuery:
     """Append each distinct usage row once to a file sink.
 
-    Rows may come in any order and however late, so the state keeps a key for
-    every distinct row. A watermark would bound it, but drop rows that arrive
-    behind it. The state lives in the checkpoint folder, not in memory alone, if
-    the session uses the RocksDB state store.
+    Repeats share their arrival time. If rows come in order of arrival, or at most
+    ``disorder`` (such as ``"1 hour"``) behind newer ones, the state forgets all
+    older rows, and its size does not depend on the length of the stream. Rows
+    further behind would be dropped.
+
+    By default, rows may come in any order and however late, so the state keeps a
+    key for every distinct row. It lives in the checkpoint folder, not in memory
+    alone, if the session uses the RocksDB state store.
     """
     trigger = trigger or {"availableNow": True}
+    key = USAGE_COLUMNS
+    if disorder:
+        # a watermark needs a point in time, not a local one
+        stream = stream.withColumn("_arrived", F.col("ingested_at").cast("timestamp")).withWatermark("_arrived", disorder)
+        key = [*key, "_arrived"]
     return (
-        stream.dropDuplicates(USAGE_COLUMNS + ["ingested_at"])
+        stream.dropDuplicates(key)
+        .drop("_arrived")
         .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", progress)
