@@ -5,8 +5,9 @@ The expansion is the heart of the engine. Instead of joining every
 subscription to every calendar month on a range condition (a nested-loop
 join), each subscription generates exactly the months it touches with
 ``sequence`` + ``explode``. Work then follows the size of the output rather
-than subscriptions x months, and no shuffle is needed at all. The only global
-input is the calendar cap, a one-value scalar subquery.
+than subscriptions x months. Only the short subscription rows are shuffled, to
+spread them over tasks. The only global input is the calendar cap, a one-value
+scalar subquery.
 """
 
 from __future__ import annotations
@@ -109,6 +110,17 @@ def month_calendar(periods: DataFrame, as_of: dt.date | str | None = None) -> Da
     return bounds.select(F.explode(month_sequence(F.col("lo"), F.col("hi"))).alias("month_start"))
 
 
+def _spread(periods: DataFrame) -> DataFrame:
+    """Subscriptions dealt evenly over as many tasks as the session's shuffles have.
+
+    Each row grows into dozens of months, so a task that expands a whole input
+    split would have to hold many times the split's size. The number is given
+    because Spark would otherwise join the small partitions again.
+    """
+    tasks = int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return periods.repartition(tasks, "subscription_id")
+
+
 def subscription_months(
     periods: DataFrame,
     as_of: dt.date | str | None = None,
@@ -131,7 +143,7 @@ def subscription_months(
     first = month_start("start_date")
     last = F.least(month_start(F.coalesce(F.col("end_date"), date_literal(as_of))), cap)
     # Bounds are projected once so the cap subquery is planned once, not per use.
-    bounded = periods.select("*", first.alias("_first"), last.alias("_last"))
+    bounded = _spread(periods).select("*", first.alias("_first"), last.alias("_last"))
     expanded = bounded.select("*", F.explode(month_sequence(F.col("_first"), F.col("_last"))).alias("month"))
     return expanded.select(
         "subscription_id",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from ledgerline import jobs
 from ledgerline.plans.recommendations import feature_recommendations
 
 
@@ -9,6 +10,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_months_are_expanded_in_many_tasks(spark, small):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert jobs.subscription_months(spark, small).rdd.getNumPartitions() == tasks > 1
+
+
 def test_scores_of_an_account_are_not_shuffled(spark):
     used = spark.createDataFrame([("a", "p"), ("a", "q"), ("b", "p")], "account_id string, feature string")
     model = spark.createDataFrame([("p", "q", 1), ("", "q", 1)], "given string, feature string, share long")
