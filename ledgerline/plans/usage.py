@@ -31,8 +31,15 @@ USAGE_COLUMNS = [
 
 
 def distinct_usage(usage: DataFrame) -> DataFrame:
-    """Feature usage with exact repeats collapsed (NULL equals NULL)."""
-    return usage.select(*USAGE_COLUMNS).distinct()
+    """Feature usage with exact repeats collapsed (NULL equals NULL).
+
+    Few rows are repeats, so combining them before the shuffle saves nothing, but
+    would hold all rows of an input split in memory. They are dealt first, by whole
+    rows, so a busy subscription is spread too. The number of tasks is given
+    because Spark would otherwise join small partitions until each core has one.
+    """
+    tasks = int(usage.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return usage.select(*USAGE_COLUMNS).repartition(tasks, *USAGE_COLUMNS).distinct()
 
 
 def feature_usage_dedup(usage: DataFrame) -> DataFrame:
@@ -249,8 +256,7 @@ def usage_before_churn(churn_events: DataFrame, usage: DataFrame, subscriptions:
         "churn_event_id", "account_id", "churn_date"
     )
     subscriptions = subscriptions.join(events.select("account_id").distinct(), "account_id", "left_semi")
-    # dealt anew by whole rows, or removing repeats would keep a busy subscription in one task
-    usage = usage.join(subscriptions, "subscription_id", "left_semi").repartition(*USAGE_COLUMNS)
+    usage = usage.join(subscriptions, "subscription_id", "left_semi")
     days = events.select(
         "churn_event_id",
         "account_id",

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.plans.recommendations import feature_recommendations
+from ledgerline.plans.usage import distinct_usage
+from ledgerline.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -15,6 +17,11 @@ def test_months_are_expanded_in_many_tasks(spark, small):
     assert jobs.subscription_months(spark, small).rdd.getNumPartitions() == tasks > 1
 
 
+def test_repeats_are_removed_after_the_shuffle(spark, small):
+    above, exchange, below = _plan(distinct_usage(read_table(spark, small, "feature_usage"))).rpartition("Exchange")
+    assert exchange and "HashAggregate" in above and "HashAggregate" not in below
+
+
 def test_scores_of_an_account_are_not_shuffled(spark):
     used = spark.createDataFrame([("a", "p"), ("a", "q"), ("b", "p")], "account_id string, feature string")
     model = spark.createDataFrame([("p", "q", 1), ("", "q", 1)], "given string, feature string, share long")
