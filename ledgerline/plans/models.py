@@ -22,6 +22,7 @@ from ledgerline.functions.dates import date_literal, month_start
 from ledgerline.functions.labels import canonical_label
 from ledgerline.plans.support import hours_between, valid_score
 from ledgerline.plans.usage import subscription_accounts
+from ledgerline.session import reliable_checkpoint
 
 CATEGORICAL = ["industry", "plan_tier", "referral_source"]
 NUMERIC = [
@@ -289,7 +290,8 @@ def expansion_propensity(
     features_then: DataFrame, labels: DataFrame, features_now: DataFrame, active_now: DataFrame
 ) -> DataFrame:
     """Train on a past cutoff (features then, expansion after), score accounts active now."""
-    train = features_then.join(labels, "account_id")
+    # each stage of the pipeline reads its input again, which would repeat the work behind the labels
+    train = reliable_checkpoint(features_then.join(labels, "account_id"))
     model = churn_pipeline().fit(train)
     scored = assemble(model, features_now.join(active_now, "account_id", "left_semi"))
     return scored.select("account_id", probability(model, scored).alias("expansion_score"))
