@@ -5,8 +5,8 @@ Plan (all built-in operators, no UDF):
 1. ``subscription_months`` expands subscriptions into (subscription, month)
    rows without a shuffle.
 2. One aggregation by account and month yields the account's MRR together
-   with its new and churned parts (partial aggregation runs map-side, so a
-   very large account is combined before the shuffle).
+   with its new and churned parts (rows are dealt by both, so the months of a
+   very large account are spread over tasks).
 3. ``lag`` over each account's months gives the previous MRR. An account has
    at most one row per month here, so window partitions stay small even for
    the largest account.
@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.labels import canonical_label
+from ledgerline.operators.spread import spread
 from ledgerline.plans.staging import calendar_cap, subscription_months, subscription_periods
 from ledgerline.schemas import MONEY, MONEY_SUM
 
@@ -67,9 +68,12 @@ def account_month_parts(sm: DataFrame, keys: list[str] | None = None) -> DataFra
     new and churned parts sum ``CASE WHEN flag THEN amount ELSE 0``, so they
     are NULL only when every row is flagged and has a NULL amount; summing
     these partial sums again by month keeps exactly that rule.
+
+    An account has few subscriptions, so combining rows before the shuffle saves
+    little, but would hold all accounts of an input split in memory.
     """
-    keys = keys or []
-    return sm.groupBy(*keys, "account_id", "month").agg(
+    group = [*(keys or []), "account_id", "month"]
+    return spread(sm, *group).groupBy(*group).agg(
         F.sum("mrr_amount").alias("mrr"),
         F.sum(F.when(F.col("is_new_mrr_month"), F.col("mrr_amount")).otherwise(_zero())).alias("new_part"),
         F.sum(F.when(F.col("is_churned_mrr_month"), F.col("mrr_amount")).otherwise(_zero())).alias("churned_part"),
@@ -78,10 +82,10 @@ def account_month_parts(sm: DataFrame, keys: list[str] | None = None) -> DataFra
 
 def with_previous_mrr(account_months: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Add ``prev_mrr`` (the account's previous row) and ``delta``."""
-    keys = keys or []
-    w = Window.partitionBy(*keys, "account_id").orderBy("month")
+    account = [*(keys or []), "account_id"]
+    w = Window.partitionBy(*account).orderBy("month")
     prev = F.lag("mrr").over(w)
-    return account_months.withColumn("prev_mrr", prev).withColumn(
+    return spread(account_months, *account).withColumn("prev_mrr", prev).withColumn(
         "delta", _money(F.col("mrr") - F.col("prev_mrr"))
     )
 
@@ -98,7 +102,7 @@ def account_mrr_deltas(sm: DataFrame) -> DataFrame:
 
 def account_mrr(sm: DataFrame) -> DataFrame:
     """MRR per account and month (NULL when every amount is NULL)."""
-    return sm.groupBy("account_id", "month").agg(F.sum("mrr_amount").alias("mrr"))
+    return spread(sm, "account_id", "month").groupBy("account_id", "month").agg(F.sum("mrr_amount").alias("mrr"))
 
 
 def monthly_movements(sm: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import date_literal, month_sequence, month_start
+from ledgerline.operators.spread import spread
 
 PERIOD_COLUMNS = [
     "subscription_id",
@@ -110,17 +111,6 @@ def month_calendar(periods: DataFrame, as_of: dt.date | str | None = None) -> Da
     return bounds.select(F.explode(month_sequence(F.col("lo"), F.col("hi"))).alias("month_start"))
 
 
-def _spread(periods: DataFrame) -> DataFrame:
-    """Subscriptions dealt evenly over as many tasks as the session's shuffles have.
-
-    Each row grows into dozens of months, so a task that expands a whole input
-    split would have to hold many times the split's size. The number is given
-    because Spark would otherwise join the small partitions again.
-    """
-    tasks = int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return periods.repartition(tasks, "subscription_id")
-
-
 def subscription_months(
     periods: DataFrame,
     as_of: dt.date | str | None = None,
@@ -142,8 +132,9 @@ def subscription_months(
         cap = calendar_cap(periods, as_of)
     first = month_start("start_date")
     last = F.least(month_start(F.coalesce(F.col("end_date"), date_literal(as_of))), cap)
+    # Each row grows into dozens of months, so rows are dealt over tasks first.
     # Bounds are projected once so the cap subquery is planned once, not per use.
-    bounded = _spread(periods).select("*", first.alias("_first"), last.alias("_last"))
+    bounded = spread(periods, "subscription_id").select("*", first.alias("_first"), last.alias("_last"))
     expanded = bounded.select("*", F.explode(month_sequence(F.col("_first"), F.col("_last"))).alias("month"))
     return expanded.select(
         "subscription_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.plans.mrr import account_month_parts, with_previous_mrr
 from ledgerline.plans.recommendations import feature_recommendations
 from ledgerline.plans.usage import distinct_usage
 from ledgerline.sources.tables import read_table
@@ -12,6 +13,28 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _window_tasks_are_given(df) -> bool:
+    """Whether the rows of the plan's windows come from shuffles whose partitions Spark doesn't join."""
+    below = [part.partition("Exchange")[2].splitlines()[0] for part in _plan(df).split("- Window ")[1:]]
+    return bool(below) and all("REPARTITION_BY_NUM" in exchange for exchange in below)
+
+
+def _months(spark):
+    return spark.range(3).selectExpr(
+        "string(id) account_id", "date'2026-01-01' month", "cast(id as decimal(18,2)) mrr_amount",
+        "true is_new_mrr_month", "false is_churned_mrr_month",
+    )
+
+
+def test_account_months_are_summed_after_the_shuffle(spark):
+    above, exchange, below = _plan(account_month_parts(_months(spark))).rpartition("Exchange")
+    assert exchange and "HashAggregate" in above and "HashAggregate" not in below
+
+
+def test_accounts_stay_spread_for_their_previous_month(spark):
+    assert _window_tasks_are_given(with_previous_mrr(account_month_parts(_months(spark))))
+
+
 def test_months_are_expanded_in_many_tasks(spark, small):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert jobs.subscription_months(spark, small).rdd.getNumPartitions() == tasks > 1
