@@ -1,7 +1,7 @@
 """Revenue reports built on the monthly subscription expansion.
 
 All of them start from ``subscription_months`` and first reduce it to at most
-one row per account and month with a map-side-combined aggregation. Window
+one row per account and month. Window
 functions then run per account over those rows, so a window partition never
 holds more rows than there are calendar months, however large the account.
 Month-keyed lookup tables (cohort sizes, the calendar) have one row per month
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_index, month_start, months_between_starts
 from ledgerline.functions.labels import canonical_label
+from ledgerline.operators.spread import spread
 from ledgerline.schemas import MONEY_SUM
 
 
@@ -25,7 +26,7 @@ def _money(col: Column) -> Column:
 def known_account_months(sm: DataFrame) -> DataFrame:
     """MRR per non-NULL account and month (NULL when every amount is NULL)."""
     return (
-        sm.where(F.col("account_id").isNotNull())
+        spread(sm.where(F.col("account_id").isNotNull()), "account_id", "month")
         .groupBy("account_id", "month")
         .agg(_money(F.sum("mrr_amount")).alias("mrr"))
     )
@@ -148,7 +149,7 @@ def account_mrr_movements(sm: DataFrame, calendar: DataFrame) -> DataFrame:
         "month",
         F.coalesce("mrr", zero).alias("mrr"),
     )
-    acct = acct.select(
+    acct = spread(acct, "account_id").select(
         "*",
         F.lag("month").over(w).alias("prev_month"),
         F.lag("mrr").over(w).alias("prev_row_mrr"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ledgerline import jobs
 from ledgerline.plans.mrr import account_month_parts, with_previous_mrr
 from ledgerline.plans.recommendations import feature_recommendations
+from ledgerline.plans.revenue import account_mrr_movements
 from ledgerline.plans.usage import distinct_usage
 from ledgerline.sources.tables import read_table
 
@@ -35,6 +36,11 @@ def test_accounts_stay_spread_for_their_previous_month(spark):
     assert _window_tasks_are_given(with_previous_mrr(account_month_parts(_months(spark))))
 
 
+def test_accounts_stay_spread_for_their_movements(spark):
+    calendar = spark.sql("SELECT date'2026-01-01' AS month_start")
+    assert _window_tasks_are_given(account_mrr_movements(_months(spark), calendar))
+
+
 def test_months_are_expanded_in_many_tasks(spark, small):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert jobs.subscription_months(spark, small).rdd.getNumPartitions() == tasks > 1
