@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_start
 from ledgerline.functions.labels import canonical_label
+from ledgerline.operators.spread import spread
 
 USAGE_COLUMNS = [
     "usage_id",
@@ -35,11 +36,9 @@ def distinct_usage(usage: DataFrame) -> DataFrame:
 
     Few rows are repeats, so combining them before the shuffle saves nothing, but
     would hold all rows of an input split in memory. They are dealt first, by whole
-    rows, so a busy subscription is spread too. The number of tasks is given
-    because Spark would otherwise join small partitions until each core has one.
+    rows, so a busy subscription is spread too.
     """
-    tasks = int(usage.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return usage.select(*USAGE_COLUMNS).repartition(tasks, *USAGE_COLUMNS).distinct()
+    return spread(usage.select(*USAGE_COLUMNS), *USAGE_COLUMNS).distinct()
 
 
 def feature_usage_dedup(usage: DataFrame) -> DataFrame:
@@ -181,7 +180,7 @@ def rolling_28d_usage(usage: DataFrame) -> DataFrame:
     The window runs over one row per subscription and day, so even the
     busiest subscription has at most one row per calendar day in it.
     """
-    daily = daily_subscription_usage(usage).withColumn("_day", F.unix_date("usage_date"))
+    daily = spread(daily_subscription_usage(usage), "subscription_id").withColumn("_day", F.unix_date("usage_date"))
     w = Window.partitionBy("subscription_id").orderBy("_day").rangeBetween(-27, 0)
     return daily.select(
         "subscription_id",

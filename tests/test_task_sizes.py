@@ -6,7 +6,7 @@ from ledgerline import jobs
 from ledgerline.plans.mrr import account_month_parts, with_previous_mrr
 from ledgerline.plans.recommendations import feature_recommendations
 from ledgerline.plans.revenue import account_mrr_movements
-from ledgerline.plans.usage import distinct_usage
+from ledgerline.plans.usage import distinct_usage, rolling_28d_usage
 from ledgerline.sources.tables import read_table
 
 
@@ -41,6 +41,10 @@ def test_accounts_stay_spread_for_their_movements(spark):
     assert _window_tasks_are_given(account_mrr_movements(_months(spark), calendar))
 
 
+def test_subscriptions_stay_spread_for_their_trailing_days(spark, small):
+    assert _window_tasks_are_given(rolling_28d_usage(read_table(spark, small, "feature_usage")))
+
+
 def test_months_are_expanded_in_many_tasks(spark, small):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert jobs.subscription_months(spark, small).rdd.getNumPartitions() == tasks > 1
