@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.operators import spread
 from ledgerline.plans.mrr import account_month_parts, with_previous_mrr
 from ledgerline.plans.recommendations import feature_recommendations
 from ledgerline.plans.revenue import account_mrr_movements
@@ -60,3 +61,14 @@ def test_scores_of_an_account_are_not_shuffled(spark):
     model = spark.createDataFrame([("p", "q", 1), ("", "q", 1)], "given string, feature string, share long")
     above, join, _ = _plan(feature_recommendations(used, F.broadcast(model))).partition("BroadcastHashJoin")
     assert join and "Exchange" not in above
+
+
+def test_a_large_row_group_is_stored_in_parts(spark, tmp_path, monkeypatch):
+    spark.range(5000).coalesce(1).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert spread.in_parts(table, str(tmp_path / "unused")) is table
+    monkeypatch.setattr(spread, "ROWS_PER_PART", 200)
+    parts = spread.in_parts(table, str(tmp_path / "parts"))
+    sizes = [r["count"] for r in parts.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) >= 20 and max(sizes) <= 400
+    assert sorted(r.id for r in parts.collect()) == list(range(5000))
