@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import keys, versions
+from ledgerline.operators.spread import in_parts
 from ledgerline.plans import (
     account_reports,
     accounting,
@@ -529,7 +530,7 @@ def erase_accounts(
 def account_usage_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly usage per account, stored and brought up to date by one load for each year of arrival."""
     warehouse = _new_warehouse(spark, "usage_refresh")
-    rows, subs = _usage(spark, folder), _subs(spark, folder)
+    rows, subs = in_parts(_usage(spark, folder), f"{warehouse.root}/_arrived/feature_usage"), _subs(spark, folder)
     years = [r[0] for r in rows.select(F.year("ingested_at").alias("year")).distinct().orderBy("year").collect()]
     for year in years:
         first, after = (F.lit(dt.datetime(y, 1, 1)).cast("timestamp_ntz") for y in (year, year + 1))

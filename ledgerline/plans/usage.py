@@ -108,16 +108,16 @@ def usage_stickiness(usage: DataFrame) -> DataFrame:
 
 
 def account_feature_usage(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Usage totals per subscription, month and feature, with the subscription's account."""
-    rows = distinct_usage(usage).where(F.col("usage_date").isNotNull()).select(
-        "subscription_id",
-        month_start("usage_date").alias("month"),
-        _feature().alias("feature"),
-        "usage_count",
-        "usage_duration_secs",
-        "error_count",
+    """Usage totals per subscription, month and feature, with the subscription's account.
+
+    Repeats of a row share these three, so one shuffle by them serves to remove the
+    repeats and to sum the rest. Months and features spread a busy subscription.
+    """
+    key = ["subscription_id", "month", "feature"]
+    rows = usage.where(F.col("usage_date").isNotNull()).select(
+        *USAGE_COLUMNS, month_start("usage_date").alias("month"), _feature().alias("feature")
     )
-    per_sub = rows.groupBy("subscription_id", "month", "feature").agg(
+    per_sub = spread(rows, *key).distinct().groupBy(*key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("usage_count").alias("usage_count"),
         F.sum("usage_duration_secs").alias("duration_secs"),

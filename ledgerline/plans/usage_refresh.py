@@ -2,7 +2,8 @@
 
 Each load is stored as its own small table of totals per account, month and
 feature. A load restates only the account months it has rows for, from the
-totals of all loads; the others are carried over as they are. The load's totals
+totals of all loads; the others are carried over as they are, without a join if the
+load has no rows for their month at all. The load's totals
 and the restated table become visible together, so a load that is stopped leaves
 both as they were, and one that is repeated replaces its own totals.
 
@@ -59,7 +60,11 @@ def apply_usage_load(warehouse: Warehouse, load: int, usage: DataFrame, subscrip
         warehouse.overwrite(totals, "staging", name)
         brought = warehouse.read("staging", name).select(*KEY)
         touched = (touched.unionAll(brought) if touched else brought).distinct()
-        table = _restated(_loads(warehouse).join(touched, KEY, "left_semi"))
+        # one small value for each calendar month
+        in_touched_month = F.col("month").isin([r.month for r in touched.select("month").distinct().collect()])
+        table = _restated(_loads(warehouse).where(in_touched_month).join(touched, KEY, "left_semi"))
         if warehouse.exists("mart", TABLE):
-            table = warehouse.read("mart", TABLE).join(touched, KEY, "left_anti").unionByName(table)
+            stored = warehouse.read("mart", TABLE)
+            others = stored.where(in_touched_month).join(touched, KEY, "left_anti")
+            table = stored.where(~in_touched_month).unionByName(others).unionByName(table)
         return warehouse.overwrite(table, "mart", TABLE)

@@ -7,7 +7,7 @@ from ledgerline.operators import spread
 from ledgerline.plans.mrr import account_month_parts, with_previous_mrr
 from ledgerline.plans.recommendations import feature_recommendations
 from ledgerline.plans.revenue import account_mrr_movements
-from ledgerline.plans.usage import distinct_usage, rolling_28d_usage
+from ledgerline.plans.usage import account_feature_usage, distinct_usage, rolling_28d_usage
 from ledgerline.sources.tables import read_table
 
 
@@ -72,3 +72,8 @@ def test_a_large_row_group_is_stored_in_parts(spark, tmp_path, monkeypatch):
     sizes = [r["count"] for r in parts.groupBy(F.input_file_name()).count().collect()]
     assert len(sizes) >= 20 and max(sizes) <= 400
     assert sorted(r.id for r in parts.collect()) == list(range(5000))
+
+
+def test_usage_is_shuffled_once_before_its_accounts_are_joined(spark, small):
+    usage, subs = (read_table(spark, small, name) for name in ("feature_usage", "subscriptions"))
+    assert _plan(account_feature_usage(usage, F.broadcast(subs))).count("Exchange hashpartitioning") == 1
